@@ -29,3 +29,32 @@ def table_schema(spark: SparkSession, folder: str, name: str):
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def read_table_stream(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read table ``name`` of ``folder`` as a stream of its Parquet files.
+
+    A table stored as a folder streams its files as they appear; a table
+    stored as one file is read through its parent folder with a file-name
+    filter, since a file stream needs a folder to watch. Timestamps stored
+    without a zone are read as instants, as in :func:`read_table`.
+    """
+    from kestrel.session import _fs_and_path
+
+    path = table_path(folder, name)
+    schema = table_schema(spark, folder, name)
+    fs, jpath = _fs_and_path(spark, path)
+    reader = spark.readStream.schema(read_table_raw_schema(spark, path))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if fs.getFileStatus(jpath).isDirectory():
+        df = reader.parquet(path)
+    else:
+        df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_table_raw_schema(spark: SparkSession, path: str):
+    return spark.read.parquet(path).schema
