@@ -122,3 +122,32 @@ def point_kmeans_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     centers = ordered_centers(fit_kmeans(train, k=4, seed=1, max_iter=20, tol=1e-4))
     return centers_long(spark, centers, wssse(train, F.col("x"), centers))
+
+
+# --------------------------------------------------------------- checks ----
+
+_NUM = r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+_BR = rf"\[[ \t]*{_NUM}[ \t]*,[ \t]*{_NUM}[ \t]*,[ \t]*{_NUM}[ \t]*\]"
+
+# DuckDB: valid point lines, one row per line_id.
+POINT_LINES_SCAN_SQL = rf"""
+WITH l AS (
+  SELECT DISTINCT line_id, arrived_at, regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g') AS b
+  FROM point_lines
+), p AS (
+  SELECT line_id, arrived_at,
+    CASE WHEN regexp_full_match(b, '{_BR}') THEN 'train'
+         WHEN regexp_full_match(b, '\([ \t]*{_NUM}[ \t]*\)[ \t]*,[ \t]*{_BR}') THEN 'test' END AS kind,
+    b
+  FROM l
+), v AS (
+  SELECT line_id, arrived_at, kind,
+    CASE WHEN kind = 'test' THEN regexp_extract(b, '^\([ \t]*{_NUM}', 1)::DOUBLE END AS label,
+    [regexp_extract(b, '{_BR}$', 1)::DOUBLE, regexp_extract(b, '{_BR}$', 2)::DOUBLE,
+     regexp_extract(b, '{_BR}$', 3)::DOUBLE] AS x
+  FROM p WHERE kind IS NOT NULL
+)
+SELECT * FROM v
+WHERE NOT isinf(x[1]) AND NOT isinf(x[2]) AND NOT isinf(x[3])
+  AND (label IS NULL OR NOT isinf(label))
+"""

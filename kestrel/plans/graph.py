@@ -125,7 +125,7 @@ v AS (SELECT account_id FROM accounts UNION SELECT src FROM e UNION SELECT dst F
 
 FOLLOW_EDGES_LATEST_SQL = """
 SELECT src, dst,
-  arg_max(weight, (created_at, weight IS NOT NULL, weight)) AS weight,
+  arg_max_null(weight, (created_at, weight IS NOT NULL, weight)) AS weight,
   max(created_at) AS created_at,
   count(*)::BIGINT AS n_rows
 FROM links WHERE src <> dst GROUP BY src, dst

@@ -36,6 +36,7 @@ from kestrel.operators.trees import (
     save_model,
     staged_predictions,
 )
+from kestrel.plans.libsvm_jobs import SPLIT_ROWS_SQL
 from kestrel.plans.prepare import Prepared, prepare_dataset
 from kestrel.session import materialize, new_run_dir
 from kestrel.sources.libsvm import classify_lines
@@ -469,3 +470,43 @@ def isotonic_test_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out MSE of the dose curve, interpolated between training points."""
     prep, model = _isotonic(spark, tables_dir)
     return metrics.test_mse(model.transform(prep.test))
+
+
+# --------------------------------------------------------------- checks ----
+
+
+# DuckDB: the majority-label baseline of the two classification datasets.
+BASELINE_CLASSIFICATION_ERROR_SQL = f"""
+WITH r AS ({SPLIT_ROWS_SQL}),
+d AS (SELECT * FROM (VALUES ('quality'), ('species')) t(dataset)),
+c AS (SELECT dataset, label, count(*) AS n FROM r WHERE split = 'train' GROUP BY dataset, label),
+m AS (SELECT dataset, arg_max(label, (n, -label)) AS majority_label FROM c GROUP BY dataset),
+t AS (
+  SELECT r.dataset, count(*) AS n_test,
+         count(*) FILTER (WHERE r.label <> m.majority_label) AS n_wrong
+  FROM r LEFT JOIN m ON m.dataset = r.dataset
+  WHERE r.split = 'test' GROUP BY r.dataset
+)
+SELECT d.dataset, m.majority_label,
+  coalesce(t.n_test, 0)::BIGINT AS n_test,
+  coalesce(t.n_wrong, 0)::BIGINT AS n_wrong,
+  CASE WHEN coalesce(t.n_test, 0) = 0 THEN NULL ELSE t.n_wrong::DOUBLE / t.n_test END AS test_error
+FROM d LEFT JOIN m ON m.dataset = d.dataset LEFT JOIN t ON t.dataset = d.dataset
+"""
+
+# DuckDB: the training-mean baseline of the two regression datasets.
+BASELINE_REGRESSION_ERROR_SQL = f"""
+WITH r AS ({SPLIT_ROWS_SQL}),
+d AS (SELECT * FROM (VALUES ('shipping'), ('dose')) t(dataset)),
+m AS (SELECT dataset, avg(label) AS train_mean FROM r WHERE split = 'train' GROUP BY dataset),
+a AS (
+  SELECT r.dataset, count(*) AS n_all, count(*) FILTER (WHERE r.split = 'test') AS n_test,
+         sum(CASE WHEN r.split = 'test' THEN (m.train_mean - r.label) * (m.train_mean - r.label) END) AS sse
+  FROM r JOIN m ON m.dataset = r.dataset GROUP BY r.dataset
+)
+SELECT d.dataset, m.train_mean,
+  coalesce(a.n_all, 0)::BIGINT AS n_all, coalesce(a.n_test, 0)::BIGINT AS n_test,
+  CASE WHEN coalesce(a.n_test, 0) = 0 THEN NULL ELSE a.sse / a.n_test END AS test_mse,
+  CASE WHEN coalesce(a.n_all, 0) = 0 THEN NULL ELSE a.sse / a.n_all END AS sse_over_all_rows
+FROM d LEFT JOIN m ON m.dataset = d.dataset LEFT JOIN a ON a.dataset = d.dataset
+"""
