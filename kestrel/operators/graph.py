@@ -316,8 +316,7 @@ def pagerank(
     rank held by vertices without out-edges, spread evenly, so ranks sum to
     ``N``. Because the spread term is the same for every vertex, the ranks
     are a multiple ``s * y`` of the solution of ``y = 1 + (1 - reset) * in_y``,
-    and ``s = reset / (1 - (1 - reset) * D_y / N)`` follows from ``y`` in one
-    final aggregate. Power iteration on ``y`` needs no global value per
+    and ``s = N / sum(y)`` follows from ``y`` in one final aggregate. Power iteration on ``y`` needs no global value per
     iteration: a job writes ``y`` to ``state_dir`` and, through an
     observation of the same job, reports the largest relative change of its
     last iteration. It stops when that change is at most ``tol``. The edge table is
@@ -365,12 +364,11 @@ def pagerank(
     finally:
         links.unpersist()
         nodes.unpersist()
-    totals = ys.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("out_deg") == 0, F.col("y"))).alias("dy"),
-    ).first()
-    n, dy = int(totals["n"]), float(totals["dy"] or 0.0)
-    scale = reset / (1.0 - damp * dy / n) if n else 0.0
+    totals = ys.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy")).first()
+    n, sy = int(totals["n"]), float(totals["sy"] or 0.0)
+    # At the fixed point the scale is reset / (1 - (1 - reset) * D_y / N), which
+    # equals N / sum(y); the latter also keeps the ranks summing to N exactly.
+    scale = n / sy if sy else 0.0
     return ys.select("account_id", (F.col("y") * F.lit(scale)).alias("rank"))
 
 
