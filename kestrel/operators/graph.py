@@ -276,7 +276,7 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _rank_step(ys: DataFrame, links: DataFrame, parts: int, damp: float) -> DataFrame:
-    """One power-iteration step on ``account_id, out_deg, y``.
+    """One power-iteration step on ``account_id, out_deg, y, delta``.
 
     One partitioning of the current table serves both the outgoing shares
     (joined to the edges on src) and the update (joined to the incoming sums
@@ -293,13 +293,20 @@ def _rank_step(ys: DataFrame, links: DataFrame, parts: int, damp: float) -> Data
     )
     new_y = F.lit(1.0) + F.lit(damp) * F.coalesce(F.col("inflow"), F.lit(0.0))
     return cur.join(inflow, "account_id", "left").select(
-        "account_id",
-        "out_deg",
-        new_y.alias("y"),
-        (F.abs(new_y - F.col("y")) / F.col("y")).alias("change"),
+        "account_id", "out_deg", new_y.alias("y"), (new_y - F.col("y")).alias("delta")
     )
 
 
+def _extrapolate(ys: DataFrame, ratio: float) -> DataFrame:
+    """Jump ahead along the last step: ``y + delta * ratio / (1 - ratio)``.
+
+    When the error shrinks by ``ratio`` per step, the remaining steps add
+    ``delta * (ratio + ratio^2 + ...)``; the jump removes most of it at once.
+    """
+    jump = F.col("delta") * F.lit(ratio / (1.0 - ratio))
+    return ys.select("account_id", "out_deg", (F.col("y") + jump).alias("y"), jump.alias("delta"))
+
+
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
@@ -309,6 +316,7 @@ def pagerank(
     max_iter: int = 300,
     partitions: int | None = None,
     checkpoint_every: int = 1,
+    extrapolate_every: int = 6,
 ) -> DataFrame:
     """``account_id, rank`` solving ``rank(v) = reset + (1 - reset) * (in(v) + D / N)``.
 
@@ -316,15 +324,21 @@ def pagerank(
     rank held by vertices without out-edges, spread evenly, so ranks sum to
     ``N``. Because the spread term is the same for every vertex, the ranks
     are a multiple ``s * y`` of the solution of ``y = 1 + (1 - reset) * in_y``,
-    and ``s = N / sum(y)`` follows from ``y`` in one final aggregate. Power iteration on ``y`` needs no global value per
-    iteration: a job writes ``y`` to ``state_dir`` and, through an
-    observation of the same job, reports the largest relative change of its
-    last iteration. It stops when that change is at most ``tol``. The edge table is
-    partitioned by source once and kept; an iteration shuffles only the
-    per-vertex table and the partially aggregated contributions. The table
-    is written every ``checkpoint_every`` iterations (the iterations between
-    two writes run as one job); a job restarted with the same ``state_dir``
-    resumes from the last written iteration.
+    and ``s = N / sum(y)`` follows from ``y`` in one final aggregate.
+
+    Power iteration on ``y`` needs no global value per iteration: a job writes
+    ``y`` to ``state_dir`` and, through an observation of the same job,
+    reports the largest relative change and the sum of the changes. From
+    ``y = 1`` the iterates rise monotonically and their changes shrink by a
+    nearly constant ratio (at most ``1 - reset``); every ``extrapolate_every``
+    iterations the measured ratio is used to jump ahead (Aitken's method).
+    The iteration converges from any start, and it stops only when a plain
+    step changes no value by more than ``tol`` relative to itself.
+
+    The edge table is partitioned by source once and kept; an iteration
+    shuffles only the per-vertex table and the partially aggregated
+    contributions. A job restarted with the same ``state_dir`` resumes from
+    the last written iteration.
     """
     spark = vertices.sparkSession
     parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
@@ -340,34 +354,53 @@ def pagerank(
     links = edges.select("src", "dst").repartition(parts, "src").persist()
     store = RoundStore(spark, state_dir)
     damp = 1.0 - reset
-    change = F.max("change").alias("change")
+    watch = (
+        F.max(F.abs(F.col("delta")) / (F.col("y") - F.col("delta"))).alias("change"),
+        F.sum("delta").alias("moved"),
+    )
     resumed = store.resume()
     try:
         if resumed is None:
             it = 0
-            ys, seen = store.write(
+            ys, _ = store.write(
                 0,
-                nodes.select("account_id", "out_deg", F.lit(1.0).alias("y"), F.lit(None).cast("double").alias("change")),
+                nodes.select(
+                    "account_id", "out_deg", F.lit(1.0).alias("y"), F.lit(None).cast("double").alias("delta")
+                ),
             )
             last_change = None
         else:
             it, ys = resumed
-            last_change = ys.agg(change).first()["change"]
+            last_change = ys.agg(watch[0]).first()["change"]
+        moved: list[float] = []
+        since_jump = 0
         while it < max_iter and (last_change is None or last_change > tol):
             steps = min(checkpoint_every, max_iter - it)
             nxt = ys
             for _ in range(steps):
                 nxt = _rank_step(nxt, links, parts, damp)
             it += steps
-            ys, seen = store.write(it, nxt, change)
+            since_jump += steps
+            ys, seen = store.write(it, nxt, *watch)
             last_change = seen["change"]
+            moved.append(float(seen["moved"] or 0.0))
+            if (
+                last_change is not None
+                and last_change > tol
+                and since_jump >= extrapolate_every
+                and len(moved) >= 2
+                and moved[-2] > 0
+            ):
+                ratio = min(max(moved[-1] / moved[-2], 0.0), damp)
+                if ratio > 0.0:
+                    it += 1
+                    ys, _ = store.write(it, _extrapolate(ys, ratio))
+                    moved, since_jump = [], 0
     finally:
         links.unpersist()
         nodes.unpersist()
     totals = ys.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy")).first()
     n, sy = int(totals["n"]), float(totals["sy"] or 0.0)
-    # At the fixed point the scale is reset / (1 - (1 - reset) * D_y / N), which
-    # equals N / sum(y); the latter also keeps the ranks summing to N exactly.
     scale = n / sy if sy else 0.0
     return ys.select("account_id", (F.col("y") * F.lit(scale)).alias("rank"))
 
