@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 def dense_array(indices: Column | str, values: Column | str, width: int) -> Column:
     """A dense ``array<double>`` of ``width`` from one-based sparse entries.
 
-    Omitted positions are 0.0. The lookup map is built once per row.
+    Omitted positions are 0.0. Each position is found by a scan of the
+    row's (short) index list; no per-element structure is built.
     """
     idx = F.col(indices) if isinstance(indices, str) else indices
     val = F.col(values) if isinstance(values, str) else values
-    entries = F.map_from_arrays(idx, val)
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(int(width))),
-        lambda i: F.coalesce(F.element_at(entries, i), F.lit(0.0)),
-    )
+
+    def at(i):
+        pos = F.array_position(idx, i)
+        return F.when(pos > 0, F.element_at(val, pos.cast("int"))).otherwise(F.lit(0.0))
+
+    return F.transform(F.sequence(F.lit(1), F.lit(int(width))), at)
 
 
 def dense_vector(indices: Column | str, values: Column | str, width: int) -> Column:

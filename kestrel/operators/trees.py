@@ -387,6 +387,34 @@ def staged_predictions(
 
 # ----------------------------------------------------------- node tables ----
 
+def _node_depths(spark: SparkSession, nodes: DataFrame) -> DataFrame:
+    """``tree_id, node_id, depth`` from the parent-child links.
+
+    A fitted model is held by the driver already; its links are model-sized
+    (at most 2^(maxDepth+1) nodes per tree), so the walk from each root runs
+    there.
+    """
+    links = nodes.select("tree_id", "node_id", "lc", "rc").collect()
+    children: dict[tuple[int, int], tuple[int, int]] = {}
+    is_child: set[tuple[int, int]] = set()
+    for r in links:
+        children[(r["tree_id"], r["node_id"])] = (r["lc"], r["rc"])
+        for c in (r["lc"], r["rc"]):
+            if c is not None and c >= 0:
+                is_child.add((r["tree_id"], c))
+    depth: dict[tuple[int, int], int] = {}
+    stack = [(key, 0) for key in children if key not in is_child]
+    while stack:
+        key, d = stack.pop()
+        depth[key] = d
+        for c in children.get(key, (-1, -1)):
+            if c is not None and c >= 0:
+                stack.append(((key[0], c), d + 1))
+    return spark.createDataFrame(
+        [(t, n, d) for (t, n), d in depth.items()], "tree_id int, node_id int, depth int"
+    )
+
+
 def node_table(
     spark: SparkSession, model_path: str, ensemble: bool, classification: bool = True
 ) -> DataFrame:
@@ -398,8 +426,7 @@ def node_table(
     ``left_child, right_child`` (NULL for leaves), ``prediction, impurity,
     raw_count`` (training rows reaching the node) and ``weighted_count``
     (rows weighted by bootstrap draws; for regression trees the first
-    impurity statistic, for classification trees the sum of class counts). Depth comes from a recursive query
-    over the parent-child links, bounded by the tree depth.
+    impurity statistic, for classification trees the sum of class counts).
     """
     data = spark.read.parquet(f"{model_path}/data")
     if ensemble:
@@ -420,24 +447,7 @@ def node_table(
         F.col("split.leftCategoriesOrThreshold").alias("lct"),
         F.col("split.numCategories").alias("ncat"),
     )
-    view = f"_kestrel_nodes_{abs(hash(model_path))}"
-    nodes.createOrReplaceTempView(view)
-    depth = spark.sql(
-        f"""
-        WITH RECURSIVE levels(tree_id, node_id, depth) AS (
-          SELECT n.tree_id, n.node_id, 0 FROM {view} n
-          WHERE NOT EXISTS (
-            SELECT 1 FROM {view} p
-            WHERE p.tree_id = n.tree_id AND (p.lc = n.node_id OR p.rc = n.node_id))
-          UNION ALL
-          SELECT c.tree_id, c.node_id, l.depth + 1
-          FROM levels l
-          JOIN {view} p ON p.tree_id = l.tree_id AND p.node_id = l.node_id
-          JOIN {view} c ON c.tree_id = p.tree_id AND (c.node_id = p.lc OR c.node_id = p.rc)
-        )
-        SELECT tree_id, node_id, depth FROM levels
-        """
-    )
+    depth = _node_depths(spark, nodes)
     is_leaf = F.col("lc") < 0
     categorical = F.col("ncat") >= 0
     return nodes.join(depth, ["tree_id", "node_id"]).select(

@@ -39,9 +39,17 @@ class Prepared:
         return self.rows.where(F.col("split") == "test")
 
 
-def scan_lines(spark: SparkSession, tables_dir: str, run_dir: str) -> ScanResult:
-    """Scan the ``svm_lines`` table of ``tables_dir`` into ``run_dir/scan``."""
+def scan_lines(
+    spark: SparkSession, tables_dir: str, run_dir: str, datasets: list[str] | None = None
+) -> ScanResult:
+    """Scan the ``svm_lines`` table of ``tables_dir`` into ``run_dir/scan``.
+
+    With ``datasets``, only the lines of those datasets are parsed and
+    quarantined.
+    """
     lines = read_table(spark, tables_dir, "svm_lines")
+    if datasets:
+        lines = lines.where(F.substring_index(F.col("file_name"), "/", 1).isin(datasets))
     return scan_to_tables(lines, run_dir + "/scan")
 
 
@@ -62,7 +70,7 @@ def prepare_dataset(
     category counts; such values are checked and declared on the vector.
     """
     run_dir = run_dir or new_run_dir(spark, job)
-    scan = scan_lines(spark, tables_dir, run_dir)
+    scan = scan_lines(spark, tables_dir, run_dir, [dataset])
     ds = scan.dataset(dataset)
     w = int(width) if width is not None else feature_width(ds)
     arr = checked_features(dense_array("indices", "values", w), categorical)
