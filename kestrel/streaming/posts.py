@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.text import hashtags
 from kestrel.operators.sentiment import post_scores
-from kestrel.plans.posts import POST_COLUMNS, first_copies
+from kestrel.plans.posts import FIRST_COPIES_SQL, POST_COLUMNS, POST_SENTIMENT_SQL, first_copies
 from kestrel.session import list_dir, new_run_dir, path_exists
 from kestrel.sources.tables import read_table, read_table_stream
 
@@ -235,3 +235,40 @@ def popular_hashtags_sliding(
         closed = spark.read.parquet(*parts).select(*still_open.columns)
         result = closed.unionByName(still_open)
     return result.select("window_start", "rank", "tag", "n_posts")
+
+
+# --------------------------------------------------------------- checks ----
+
+
+# DuckDB: the distinct hashtags of each on-time post (earliest copy).
+_TAGGED_POSTS_SQL = rf"""
+SELECT post_id, created_at,
+  list_distinct(list_filter(list_transform(
+    list_filter(string_split_regex(coalesce(body, ''), '\s+'), lambda x: x <> ''),
+    lambda t: CASE WHEN regexp_matches(t, '^#[\p{{L}}\p{{Nd}}]')
+                   THEN regexp_replace(lower(substr(t, 2)), '[^\p{{L}}\p{{Nd}}]+$', '') END),
+    lambda x: x IS NOT NULL AND x <> '')) AS tags
+FROM ({FIRST_COPIES_SQL}) p
+WHERE received_at <= created_at + INTERVAL 10 MINUTE
+"""
+
+HASHTAG_SENTIMENT_WINDOWS_SQL = f"""
+WITH t AS ({_TAGGED_POSTS_SQL}),
+s AS ({POST_SENTIMENT_SQL}),
+x AS (SELECT t.created_at, unnest(t.tags) AS tag, s.score FROM t JOIN s ON s.post_id = t.post_id)
+SELECT date_trunc('hour', created_at) AS window_start, tag,
+  count(*)::BIGINT AS n_posts, sum(score)::BIGINT AS total_score,
+  sum(score)::DOUBLE / count(*) AS mean_score
+FROM x GROUP BY ALL
+"""
+
+POPULAR_HASHTAGS_SLIDING_SQL = f"""
+WITH t AS ({_TAGGED_POSTS_SQL}),
+x AS (SELECT created_at, unnest(tags) AS tag FROM t),
+b AS (SELECT tag, (floor(epoch(created_at) / 600) * 600)::BIGINT AS last_start FROM x),
+w AS (SELECT tag, unnest(generate_series(last_start - 3000, last_start, 600)) AS start FROM b),
+c AS (SELECT make_timestamptz(start * 1000000) AS window_start, tag, count(*)::BIGINT AS n_posts
+      FROM w GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n_posts DESC, tag) AS rank FROM c)
+SELECT window_start, rank::INTEGER AS rank, tag, n_posts FROM r WHERE rank <= 10
+"""
