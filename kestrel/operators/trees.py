@@ -38,13 +38,6 @@ from pyspark.sql import functions as F
 
 from kestrel.session import path_exists, refuse_existing
 
-# Defaults of the classic MLlib example jobs this library reproduces.
-TREE_DEFAULTS = {"max_depth": 5, "max_bins": 32}
-FOREST_CLASSIFIER_DEFAULTS = {"num_trees": 3, "max_depth": 5, "max_bins": 32, "seed": 12345}
-FOREST_REGRESSOR_DEFAULTS = {"num_trees": 5, "max_depth": 4, "max_bins": 32, "seed": 12345}
-GBT_DEFAULTS = {"max_iter": 10, "max_depth": 5, "step_size": 0.1, "max_bins": 32, "seed": 12345}
-
-
 # ---------------------------------------------------------------- inputs ----
 
 

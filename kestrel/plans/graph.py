@@ -84,16 +84,15 @@ def top_accounts_by_rank(spark: SparkSession, tables_dir: str, top: int = 20) ->
     accounts = read_table(spark, tables_dir, "accounts").select(
         "account_id", "handle", "display_name"
     )
-    # At most ``top`` rows reach the window and the join.
-    return (
-        best.join(F.broadcast(best.select("account_id")).join(accounts, "account_id"), "account_id", "left")
-        .select(
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_pos"),
-            "account_id",
-            "handle",
-            "display_name",
-            "rank",
-        )
+    # The top rows (at most ``top``) are shipped to every task to pick their
+    # accounts out of the full table; only those rows meet in the final join.
+    picked = accounts.join(F.broadcast(best.select("account_id")), "account_id", "left_semi")
+    return best.join(picked, "account_id", "left").select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_pos"),
+        "account_id",
+        "handle",
+        "display_name",
+        "rank",
     )
 
 

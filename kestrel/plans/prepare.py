@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.split import hash_split
 from kestrel.functions.vectors import dense_array
 from kestrel.operators.trees import checked_features, feature_metadata
-from kestrel.session import new_run_dir
+from kestrel.session import materialize, new_run_dir
 from kestrel.sources.libsvm import ScanResult, feature_width, scan_to_tables
 from kestrel.sources.tables import read_table
 
@@ -84,4 +84,8 @@ def prepare_dataset(
         hash_split("line_id").alias("split"),
         features,
     )
+    # Learners pass over the rows several times (metadata, split candidates,
+    # one pass per tree level); reading the written vectors is cheaper than
+    # rebuilding them each time, and the written table survives lost executors.
+    rows = materialize(rows, run_dir + "/vectors")
     return Prepared(rows, w, run_dir, scan)

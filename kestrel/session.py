@@ -67,6 +67,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system."""
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, S3, ...)."""
     fs, jpath = _fs_and_path(spark, path)
@@ -81,13 +87,6 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created itself in the current run."""
-    fs, jpath = _fs_and_path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def refuse_existing(spark: SparkSession, path: str, overwrite: bool) -> None:
     """Fail when ``path`` exists and the caller did not ask to overwrite it."""
     if not overwrite and path_exists(spark, path):

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.numbers import DECIMAL_FULL, is_finite, parse_decimal
+from kestrel.functions.numbers import DECIMAL, DECIMAL_FULL, is_finite, parse_decimal
 from kestrel.session import materialize, refuse_existing
 
 # Classes each classification dataset declares; a label outside its set is
@@ -43,6 +43,9 @@ REJECT_COLUMNS = ["line_id", "dataset", "reason", "line"]
 
 _INT_MAX = 2147483647
 
+# A whole line of well-shaped tokens: a decimal label, then index:value pairs.
+_WELL_SHAPED = "^" + DECIMAL + r"([ \t]+[0-9]+:" + DECIMAL + ")*$"
+
 
 def _label_allowed(dataset: Column, label: Column, class_labels) -> Column:
     allowed = F.lit(True)
@@ -63,9 +66,12 @@ def classify_lines(
     index written on a valid line, explicit zeros included (0 for a label-only
     line); it gives the feature width of a dataset.
 
-    Each token is parsed once into a struct; the rules that depend on the
-    previous token run as one left-to-right fold over those structs, so the
-    work per line is linear in its tokens.
+    A line whose tokens are all well shaped matches one anchored expression;
+    its indices and values then come out as whole arrays and the remaining
+    rules (classes, index range and order, finite values) are array checks.
+    Only the lines that fail this fast path are parsed token by token, with
+    the order-dependent rules as one left-to-right fold, to name the first
+    rule they break. Either way the work per line is linear in its tokens.
     """
     class_labels = CLASS_LABELS if class_labels is None else class_labels
     lines = _spread(lines)
@@ -76,10 +82,40 @@ def classify_lines(
     ).withColumn(
         "_skipped", (F.col("_body") == "") | F.col("_body").startswith("#")
     )
-    toks = F.when(~F.col("_skipped"), F.split(F.col("_body"), r"[ \t]+"))
-    df = df.withColumn("_toks", toks)
-    label_tok = F.get(F.col("_toks"), 0)
-    feats = F.slice(F.col("_toks"), 2, F.greatest(F.size("_toks") - 1, F.lit(0)))
+    label_tok = F.regexp_extract(F.col("_body"), r"^([^ \t]*)", 1)
+    well_shaped = F.col("_body").rlike(_WELL_SHAPED)
+    df = df.select(
+        "line_id",
+        "dataset",
+        "line",
+        "_body",
+        "_skipped",
+        F.when(~F.col("_skipped"), parse_decimal(label_tok)).alias("_label"),
+        F.when(
+            ~F.col("_skipped") & well_shaped,
+            F.regexp_extract_all(F.col("_body"), F.lit(r"[ \t]([0-9]+):"), 1).try_cast("array<bigint>"),
+        ).alias("_fidx"),
+        F.when(
+            ~F.col("_skipped") & well_shaped,
+            F.regexp_extract_all(F.col("_body"), F.lit(r":([^ \t]+)"), 1).cast("array<double>"),
+        ).alias("_fval"),
+    )
+    label_ok = F.col("_label").isNotNull() & _label_allowed(
+        F.col("dataset"), F.col("_label"), class_labels
+    )
+    fidx, fval = F.col("_fidx"), F.col("_fval")
+    fast_ok = (
+        fidx.isNotNull()
+        & label_ok
+        & ~F.exists(fidx, lambda i: i.isNull())
+        & (F.coalesce(F.array_min(fidx), F.lit(1)) >= 1)
+        & (F.coalesce(F.array_max(fidx), F.lit(1)) <= _INT_MAX)
+        & (F.array_sort(fidx) == fidx)
+        & (F.size(F.array_distinct(fidx)) == F.size(fidx))
+        & ~F.array_contains(fval, F.lit(float("inf")))
+        & ~F.array_contains(fval, F.lit(float("-inf")))
+    )
+    df = df.withColumn("_fast", F.coalesce(fast_ok, F.lit(False)))
 
     def parse_token(t):
         idx_txt = F.substring_index(t, ":", 1)
@@ -89,15 +125,6 @@ def classify_lines(
         val = F.when(val_txt.rlike(DECIMAL_FULL), val_txt.cast("double"))
         return F.struct(shaped.alias("ok"), idx.alias("i"), val.alias("v"))
 
-    df = df.select(
-        "line_id",
-        "dataset",
-        "line",
-        "_skipped",
-        parse_decimal(label_tok).alias("_label"),
-        F.transform(feats, parse_token).alias("_tok"),
-    )
-
     def check(acc, x):
         reason = (
             F.when(~x["ok"], F.lit("bad_token"))
@@ -109,35 +136,31 @@ def classify_lines(
             F.struct(x["i"].alias("prev"), reason.alias("reason"))
         )
 
+    toks = F.split(F.col("_body"), r"[ \t]+")
+    feats = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
     start = F.struct(F.lit(0).cast("bigint").alias("prev"), F.lit(None).cast("string").alias("reason"))
-    token_reason = F.aggregate(F.col("_tok"), start, check)["reason"]
-    label_ok = F.col("_label").isNotNull() & _label_allowed(
-        F.col("dataset"), F.col("_label"), class_labels
+    slow_reason = F.aggregate(F.transform(feats, parse_token), start, check)["reason"]
+    reason = (
+        F.when(F.col("_skipped") | F.col("_fast"), F.lit(None).cast("string"))
+        .when(~label_ok, F.lit("bad_label"))
+        .otherwise(slow_reason)
     )
-    reason = F.when(F.col("_skipped"), F.lit(None).cast("string")).otherwise(
-        F.when(~label_ok, F.lit("bad_label")).otherwise(token_reason)
-    )
-    df = df.withColumn("reason", reason)
-    outcome = (
-        F.when(F.col("_skipped"), F.lit("skipped"))
-        .when(F.col("reason").isNull(), F.lit("valid"))
-        .otherwise(F.lit("invalid"))
-    )
-    valid = outcome == "valid"
-    nonzero = F.filter(F.col("_tok"), lambda e: e["v"] != 0)
+    valid = F.col("_fast")
+    pairs = F.arrays_zip(fidx.alias("i"), fval.alias("v"))
+    nonzero = F.filter(pairs, lambda e: e["v"] != 0)
     return df.select(
         "line_id",
         "dataset",
         "line",
-        outcome.alias("outcome"),
-        "reason",
+        F.when(F.col("_skipped"), F.lit("skipped"))
+        .when(valid, F.lit("valid"))
+        .otherwise(F.lit("invalid"))
+        .alias("outcome"),
+        reason.alias("reason"),
         F.when(valid, F.col("_label")).alias("label"),
         F.when(valid, F.transform(nonzero, lambda e: e["i"].cast("int"))).alias("indices"),
         F.when(valid, F.transform(nonzero, lambda e: e["v"])).alias("values"),
-        F.when(
-            valid,
-            F.coalesce(F.array_max(F.transform(F.col("_tok"), lambda e: e["i"])), F.lit(0)).cast("int"),
-        ).alias("max_index"),
+        F.when(valid, F.coalesce(F.array_max(fidx), F.lit(0)).cast("int")).alias("max_index"),
     )
 
 

@@ -41,20 +41,15 @@ def read_table_stream(
     filter, since a file stream needs a folder to watch. Timestamps stored
     without a zone are read as instants, as in :func:`read_table`.
     """
-    from kestrel.session import _fs_and_path
+    from kestrel.session import is_dir
 
     path = table_path(folder, name)
     schema = table_schema(spark, folder, name)
-    fs, jpath = _fs_and_path(spark, path)
-    reader = spark.readStream.schema(read_table_raw_schema(spark, path))
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if fs.getFileStatus(jpath).isDirectory():
+    if is_dir(spark, path):
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def read_table_raw_schema(spark: SparkSession, path: str):
-    return spark.read.parquet(path).schema
