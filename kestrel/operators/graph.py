@@ -73,18 +73,29 @@ def latest_edges(links: DataFrame) -> DataFrame:
     )
 
 
-def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``account_id, in_degree, out_degree`` for every vertex (0 without edges)."""
-    ins = edges.groupBy(F.col("dst").alias("account_id")).agg(F.count(F.lit(1)).alias("in_degree"))
-    outs = edges.groupBy(F.col("src").alias("account_id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    return (
-        vertices.join(ins, "account_id", "left")
-        .join(outs, "account_id", "left")
-        .select(
-            "account_id",
-            F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
-            F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
-        )
+def degrees(accounts: DataFrame, edges: DataFrame) -> DataFrame:
+    """``account_id, in_degree, out_degree`` for every vertex (0 without edges).
+
+    Each edge is counted once for its source and once for its target in a
+    single grouped aggregate; the full outer join with the accounts adds
+    accounts without edges and keeps ids that have no account row.
+    """
+    ends = edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("account_id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+                F.struct(F.col("dst").alias("account_id"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    per_vertex = ends.groupBy("account_id").agg(
+        F.sum("i").alias("in_degree"), F.sum("o").alias("out_degree")
+    )
+    ids = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
+    return ids.join(per_vertex, "account_id", "full_outer").select(
+        "account_id",
+        F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
+        F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
     )
 
 

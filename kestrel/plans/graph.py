@@ -33,8 +33,7 @@ def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct followers and followees of every vertex."""
     links = read_table(spark, tables_dir, "links")
     accounts = read_table(spark, tables_dir, "accounts")
-    edges = G.simple_edges(links)
-    return G.degrees(G.graph_vertices(accounts, edges), edges)
+    return G.degrees(accounts, G.simple_edges(links))
 
 
 def connected_components(
