@@ -73,3 +73,18 @@ def test_top_accounts_follow_pagerank(spark, tables):
     ranks = [r["rank"] for r in top]
     assert ranks == sorted(ranks, reverse=True)
     assert [r["rank_pos"] for r in top] == list(range(1, len(top) + 1))
+
+
+def test_recommendations_are_ranked(spark, tables):
+    recs = ratings.als_recommend_movies(spark, tables).collect()
+    by_user = {}
+    for r in recs:
+        by_user.setdefault(r["user_id"], []).append(r)
+    for rows in by_user.values():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert len(rows) <= 10 and len({r["movie_id"] for r in rows}) == len(rows)
+        scores = [r["score"] for r in rows]
+        assert all(a >= b for a, b in zip(scores, scores[1:]))
+    fit = ratings.als_fit_rmse(spark, tables).first()
+    assert fit["n_scored"] >= 0 and (fit["rmse"] is None or fit["rmse"] >= 0)
