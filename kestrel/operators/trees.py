@@ -330,7 +330,7 @@ class VotingForestModel:
         Refuses an existing ``path`` unless ``overwrite``; with it, the folder
         is replaced and holds only this model.
         """
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         refuse_existing(spark, path, overwrite)
         writer = self.forest.write()
         if overwrite:
