@@ -327,7 +327,7 @@ def pagerank(
     max_iter: int = 300,
     partitions: int | None = None,
     checkpoint_every: int = 1,
-    extrapolate_every: int = 6,
+    extrapolate_every: int = 4,
 ) -> DataFrame:
     """``account_id, rank`` solving ``rank(v) = reset + (1 - reset) * (in(v) + D / N)``.
 
