@@ -37,7 +37,7 @@ PASSAGE = 14  # characters per passage
 SAMPLE_DOCS = 6000
 SAMPLE_CHARS = 20_000
 LANDMARKS = 400
-ROUNDS = 5
+ROUNDS = 4
 THRESHOLD = 0.7
 
 # Bytes fall into 32 classes: a to z whatever their case, digits, white space, other signs,
