@@ -28,7 +28,7 @@ from kestrel.sources.tables import read_table
 
 WORD_FEATURES = 1 << 12
 STEP_FEATURES = 1 << 10
-SAMPLE_DOCS = 20_000
+SAMPLE_DOCS = 6000
 SAMPLE_CHARS = 100_000
 THRESHOLD = 0.3
 
@@ -52,18 +52,18 @@ def add_features(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    removed = lambda signs: F.length(text) - F.length(F.translate(text, signs, ""))
+    count = lambda signs: F.regexp_count(text, F.lit(signs))
     n_words, length = F.size("_words"), F.length(text)
     return docs.withColumn("_words", words).withColumn(
         "_steps",
         F.array(
-            _steps("symbols", _share(removed("#*$%&|<>{}[]\\^~=_@"), n_words), 0.01, 0.05, 0.15, 0.4, 1.0, 2.0),
-            _steps("shouts", _share(removed("!?"), n_words), 0.01, 0.05, 0.2, 0.6),
-            _steps("capitals", _share(removed("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), length), 0.03, 0.08, 0.2, 0.5),
-            _steps("digits", _share(removed("0123456789"), length), 0.01, 0.05, 0.2),
-            _steps("stops", _share(removed("."), n_words), 0.01, 0.03, 0.1, 0.3),
+            _steps("symbols", _share(count(r"[#*$%&|<>{}\[\]\\^~=_@]"), n_words), 0.01, 0.05, 0.15, 0.4, 1.0, 2.0),
+            _steps("shouts", _share(count("[!?]"), n_words), 0.01, 0.05, 0.2, 0.6),
+            _steps("capitals", _share(count("[A-Z]"), length), 0.03, 0.08, 0.2, 0.5),
+            _steps("digits", _share(count("[0-9]"), length), 0.01, 0.05, 0.2),
+            _steps("stops", _share(count("[.]"), n_words), 0.01, 0.03, 0.1, 0.3),
             _steps("distinct", _share(F.size(F.array_distinct("_words")), n_words), 0.2, 0.4, 0.55, 0.7, 0.85, 0.95),
-            _steps("echoes", _share(F.regexp_count(text, F.lit(_ECHO)), n_words), 0.01, 0.05, 0.2, 0.4, 0.7),
+            _steps("echoes", _share(count(_ECHO), n_words), 0.01, 0.05, 0.2, 0.4, 0.7),
             _steps("word length", _share(length, n_words), 3, 4.5, 6, 8, 10, 15),
             _steps("words", n_words, 0, 5, 10, 20, 50, 200, 1000, 5000),
             _steps("stored size", F.log2(F.col("n_chars") + 1), *range(4, 18, 2)),
@@ -84,8 +84,9 @@ def fit_quality(
     if "n_chars" not in sample.columns:
         sample = sample.withColumn("n_chars", F.lit(None).cast("long"))
     terms = add_features(sample).select("_words", "_steps", "label")
-    terms = materialize(terms, new_run_dir(docs.sparkSession, "quality-sample"))
-    return Pipeline(
+    folder = new_run_dir(docs.sparkSession, "quality-model")
+    terms = materialize(terms, f"{folder}/sample")
+    model = Pipeline(
         stages=[
             HashingTF(inputCol="_words", outputCol="_word_counts", numFeatures=WORD_FEATURES),
             Normalizer(inputCol="_word_counts", outputCol="_word_vector", p=2.0),
@@ -93,11 +94,14 @@ def fit_quality(
             VectorAssembler(inputCols=["_word_vector", "_step_vector"], outputCol="_features"),
             FMClassifier(
                 featuresCol="_features", labelCol="label", probabilityCol="_probability", rawPredictionCol="_raw",
-                predictionCol="_prediction", factorSize=4, initStd=0.01, regParam=1e-4, stepSize=0.05, maxIter=120,
+                predictionCol="_prediction", factorSize=4, initStd=0.01, regParam=1e-4, stepSize=0.1, maxIter=60,
                 solver="adamW", seed=12345,
             ),
         ]
     ).fit(terms)
+    # A fitted model drags its training data along; the saved one holds parameters only.
+    model.save(f"{folder}/model")
+    return PipelineModel.load(f"{folder}/model")
 
 
 def _scored(docs: DataFrame, model: PipelineModel) -> DataFrame:
