@@ -48,6 +48,7 @@ for _letter in range(26):
 _CLASS[ord("0") : ord("9") + 1] = 26
 _CLASS[[0x20, *range(0x09, 0x0E)]] = 27
 _CLASS[0x80:0xC0] = 29 + np.arange(64) % 32 % 3
+ENTRIES_AT_ONCE = 100_000
 N_SEQUENCES = 32**LENGTH
 _STEPS = [(a, b, c) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
 
@@ -152,19 +153,23 @@ class _Strings:
         """Kernel values of all strings with all ``landmarks``, over their shared sequences only."""
         order = np.argsort(landmarks.sequence, kind="stable")
         known = landmarks.sequence[order]
-        first = np.searchsorted(known, self.sequence, "left")
-        matches = np.searchsorted(known, self.sequence, "right") - first
-        mine = np.repeat(np.arange(len(self.sequence)), matches)
-        theirs = order[np.arange(len(mine)) - np.repeat(np.cumsum(matches) - matches - first, matches)]
-        cell = self.string[mine] * landmarks.n + landmarks.string[theirs]
-        product = self.weight[mine] * landmarks.weight[theirs]
-        return np.bincount(cell, weights=product, minlength=self.n * landmarks.n).reshape(self.n, landmarks.n)
+        out = np.zeros(self.n * landmarks.n, dtype=np.float32)
+        for lo in range(0, len(self.sequence), ENTRIES_AT_ONCE):
+            part = slice(lo, lo + ENTRIES_AT_ONCE)
+            first = np.searchsorted(known, self.sequence[part], "left")
+            matches = np.searchsorted(known, self.sequence[part], "right") - first
+            mine = np.repeat(np.arange(len(first)), matches)
+            theirs = order[np.arange(len(mine)) - np.repeat(np.cumsum(matches) - matches - first, matches)]
+            cell = self.string[part][mine] * landmarks.n + landmarks.string[theirs]
+            np.add.at(out, cell, self.weight[part][mine] * landmarks.weight[theirs])
+        return out.reshape(self.n, landmarks.n)
 
 
 def _train_svm(x: np.ndarray, y: np.ndarray, steps: int = 20, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
     """Linear machine with squared hinge loss; both classes weigh the same. ``y`` is 1 or -1."""
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    z = np.hstack([x, np.ones((len(x), 1))])
+    z = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)])
+    share = share.astype(x.dtype)
     ridge = np.full(z.shape[1], penalty)
     ridge[-1] = 1e-8
     w = np.zeros(z.shape[1])
@@ -178,11 +183,11 @@ def _train_svm(x: np.ndarray, y: np.ndarray, steps: int = 20, penalty: float = 1
     return w[:-1], float(w[-1])
 
 
-def _first_weights(data: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _first_weights(blocks: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.ndarray:
     """Sequences that many toxic and hardly any clean texts contain, to choose the first passages by."""
     in_toxic, in_clean = np.zeros(N_SEQUENCES), np.zeros(N_SEQUENCES)
-    for i, label in enumerate(toxic):
-        text = data[offsets[i] : offsets[i + 1]]
+    texts = (data[start:end] for data, offsets in blocks for start, end in zip(offsets[:-1], offsets[1:]))
+    for text, label in zip(texts, toxic):
         adjacent = next(_sequences(text, np.array([0, len(text)])))[0]
         (in_toxic if label else in_clean)[np.unique(adjacent)] += 1
     expected = (in_clean + 0.5) * toxic.sum() / (~toxic).sum()
@@ -195,13 +200,17 @@ def train(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds
     if not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(N_SEQUENCES, dtype=np.float32), 0.0, -30.0)
     rng = np.random.default_rng(seed)
-    _, _, data, offsets = next(text_blocks(texts, max_bytes=1 << 62))
-    weights, clean_passages = _first_weights(data, offsets, toxic), []
-    for start in rng.integers(0, max(1, len(data) - PASSAGE), 2 * len(toxic)):
-        if not toxic[np.searchsorted(offsets, start, "right") - 1]:
-            clean_passages.append(data[start : start + PASSAGE].tobytes())
+    blocks = [(data, offsets) for _, _, data, offsets in text_blocks(texts)]
+    weights = _first_weights(blocks, toxic)
+    clean_passages, first = [], 0
+    for data, offsets in blocks:
+        for start in rng.integers(0, max(1, len(data) - PASSAGE), 2 * (len(offsets) - 1)):
+            text = np.searchsorted(offsets, start, "right") - 1
+            if text < len(offsets) - 1 and not toxic[first + text]:
+                clean_passages.append(data[start : min(start + PASSAGE, offsets[text + 1])].tobytes())
+        first += len(offsets) - 1
     for _ in range(rounds):
-        best = _best_passages(data, offsets, weights)
+        best = [passage for block in blocks for passage in _best_passages(*block, weights)]
         positive = sorted({p for p, t in zip(best, toxic) if t and p})
         clean_passages += [p for p, t in zip(best, toxic) if p and not t]
         clean_passages = sorted(set(clean_passages))
@@ -217,10 +226,14 @@ def train(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds
         values, vectors = np.linalg.eigh(anchors.kernel(anchors))
         sound = values > 1e-6 * values.max()
         whiten = vectors[:, sound] / np.sqrt(values[sound])
-        w, _ = _train_svm(strings.kernel(anchors) @ whiten, y)
+        x = strings.kernel(anchors) @ whiten.astype(np.float32)
+        w, bias = _train_svm(x, y)
+        # Clean passages well outside the margin don't shape the machine any more.
+        near = (x[len(positive) :] @ w + bias) > -1.2
+        clean_passages = [passage for passage, keep in zip(clean_passages, near) if keep]
         folded = anchors.weight * (whiten @ w)[anchors.string]
         weights = np.bincount(anchors.sequence, weights=folded, minlength=N_SEQUENCES).astype(np.float32)
-    slope, offset = _logistic(_best_scores(data, offsets, weights), toxic)
+    slope, offset = _logistic(np.concatenate([_best_scores(*block, weights) for block in blocks]), toxic)
     return ToxicityModel(weights, slope, offset)
 
 
