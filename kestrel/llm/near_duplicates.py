@@ -11,7 +11,7 @@ the larger ones) is at least 0.8. Exact copies are grouped first; then:
    its earliest point, so two texts agree in a slot with a probability equal to
    their weighted Jaccard similarity.
 2. **Bands.** Texts that agree in all slots of a band meet in a bucket. Each
-   member is compared with the bucket's smallest id, never with all others.
+   member is compared with the bucket's most central one, never with all others.
 3. **Verification** counts the true multiset overlap of every such pair.
 4. **Second look.** Where a bucket still holds texts of different classes, members
    of different classes are compared too, so no link between classes is lost.
@@ -153,7 +153,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``class_id`` is the smallest id of a class; a document without copies is a
     class of its own. ``n_links`` counts the verified links of the document's
     text, plus one if the document is an exact copy of another. Documents whose
-    texts are equal are always of one class; NULL texts count as empty. Ids must
+    texts are equal are always of one class, as are all texts without a word, NULL included. Ids must
     be integers; a repeated id is one document of several texts and links them.
     Other columns are ignored.
     """
@@ -172,23 +172,25 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     firsts = signed.join(members.where("id = first").select("id").distinct(), "id", "left_semi")
     banded = materialize(firsts.select("id", F.explode("bands").alias("bucket")), f"{folder}/bands")
 
+    # The head of a bucket is the member that meets the most others over all its buckets:
+    # of a text and its edited copies that is the original, which resembles each copy best.
+    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialize(banded.join(sizes, "bucket"), f"{folder}/shared-buckets")
+    crowds = shared.groupBy("id").agg(F.sum("n").alias("crowd"))
+    # Ties go by a hash of the id.
+    rank = F.shiftleft("crowd", 20) + F.xxhash64("id").bitwiseAND((1 << 20) - 1)
     heads = materialize(
-        banded.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("tail")).where("head < tail").select("bucket", "head"),
-        f"{folder}/heads",
-    )
-    pairs = materialize(
-        banded.join(heads, "bucket").where("id <> head").select(F.col("head").alias("src"), F.col("id").alias("dst")).distinct(),
-        f"{folder}/pairs",
+        shared.join(crowds, "id").groupBy("bucket").agg(F.max_by("id", rank).alias("head")), f"{folder}/heads"
     )
+    pair = F.least("id", "head").alias("src"), F.greatest("id", "head").alias("dst")
+    pairs = materialize(shared.join(heads, "bucket").where("id <> head").select(*pair).distinct(), f"{folder}/pairs")
     links = materialize(_links(pairs, texts), f"{folder}/links")
     vertices = members.select(F.col("first").alias("account_id")).distinct()
     classes = materialize(connected_components(vertices, links, f"{folder}/classes-1"), f"{folder}/labels-1")
 
     # Buckets whose members belong to different classes: compare across the classes.
     labelled = materialize(
-        banded.join(heads.select("bucket"), "bucket", "left_semi").join(
-            classes.select(F.col("account_id").alias("id"), "component"), "id"
-        ),
+        shared.join(classes.select(F.col("account_id").alias("id"), "component"), "id"),
         f"{folder}/labelled",
     )
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")

@@ -21,7 +21,7 @@ class WordCache:
     memory stays bounded and results never change.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], max_words: int = 600_000):
+    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], max_words: int = 300_000):
         self.encode_parts = encode_parts
         self.max_words = max_words
         self.ids: dict[str, bytes] = {}
