@@ -24,7 +24,7 @@ from kestrel.sources.tables import read_table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())  # no tags inside
 HIDDEN = frozenset(
-    "head script style template noscript iframe noembed noframes object audio video canvas svg datalist dialog".split()
+    "head title script style template noscript iframe noembed noframes object audio video canvas svg datalist dialog".split()
 )
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 BLOCKS = SPACED | frozenset(

@@ -96,7 +96,7 @@ def test_near_duplicate_classes_match_all_pairs(docs, texts):
     for i in range(len(texts)):
         for j in range(i):
             shared = (bags[i] & bags[j]).total()
-            if (texts[i] or "") == (texts[j] or "") or shared and shared >= 0.8 * (bags[i] | bags[j]).total():
+            if shared >= 0.8 * (bags[i] | bags[j]).total():
                 a, b = sorted((root(i), root(j)))
                 parent[b] = a
     got = by_id(near_duplicates.near_duplicate_classes(docs))
