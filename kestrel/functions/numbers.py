@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-DECIMAL_FULL = "^" + DECIMAL + "$"
+DECIMAL_FULL = "^" + DECIMAL + r"\z"
 
 
 def is_finite(x: Column) -> Column:

@@ -208,6 +208,8 @@ def connected_components(
         if nxt_fp == fp:
             break
         fp = nxt_fp
+    else:
+        raise RuntimeError(f"components unfinished after {max_rounds} rounds; run again with {state_dir} to go on")
     parent = current.groupBy(F.col("hi").alias("account_id")).agg(F.min("lo").alias("p"))
     return vertices.join(parent, "account_id", "left").select(
         "account_id", F.coalesce(F.col("p"), F.col("account_id")).alias("component")
@@ -410,6 +412,8 @@ def pagerank(
     finally:
         links.unpersist()
         nodes.unpersist()
+    if last_change is not None and last_change > tol:
+        raise RuntimeError(f"ranks still change after {max_iter} steps; raise max_iter and run again with {state_dir}")
     totals = ys.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy")).first()
     n, sy = int(totals["n"]), float(totals["sy"] or 0.0)
     scale = n / sy if sy else 0.0

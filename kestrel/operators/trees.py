@@ -344,9 +344,9 @@ class VotingForestModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "VotingForestModel":
         forest = RandomForestClassificationModel.load(path)
-        voting = "soft"
-        if path_exists(spark, f"{path}/{cls.VOTING_FOLDER}"):
-            voting = spark.read.json(f"{path}/{cls.VOTING_FOLDER}").first()["voting"]
+        if not path_exists(spark, f"{path}/{cls.VOTING_FOLDER}/_SUCCESS"):
+            raise FileNotFoundError(f"{path} holds no voting mode; the forest was not saved completely")
+        voting = spark.read.json(f"{path}/{cls.VOTING_FOLDER}").first()["voting"]
         return cls(forest, voting)
 
 

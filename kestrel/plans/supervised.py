@@ -117,12 +117,18 @@ def tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_tree_classification(spark, tables_dir).nodes
 
 
-def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the quality tree, load it in a fresh step, compare predictions on test rows."""
+def model_save_reload(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Save the quality tree, load it in a fresh step, compare predictions on test rows.
+
+    The tree is saved to ``model_dir``, by default a new folder; an existing folder is
+    refused unless ``overwrite`` is set.
+    """
     prep = prepare_dataset(spark, tables_dir, "quality", "model_save_reload")
     fitted = fit_tree_classifier(prep.train, num_classes=2, max_depth=5, max_bins=32)
-    path = prep.run_dir + "/model"
-    save_model(fitted, path)
+    path = model_dir or prep.run_dir + "/model"
+    save_model(fitted, path, overwrite)
     loaded = DecisionTreeClassificationModel.load(path)
     both = fitted.copy().setPredictionCol("fitted_prediction").setRawPredictionCol("")
     both = both.setProbabilityCol("").transform(prep.test)
@@ -135,12 +141,19 @@ def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the saved quality tree and score every valid quality row."""
-    run = run_tree_classification(spark, tables_dir)
-    loaded = DecisionTreeClassificationModel.load(run.model_path)
+def score_with_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Load a saved quality tree and score every valid quality row.
+
+    Without ``model_dir`` a tree is trained and saved first.
+    """
+    if model_dir is None:
+        run = run_tree_classification(spark, tables_dir)
+        model_dir, rows = run.model_path, run.prepared.rows
+    else:
+        rows = prepare_dataset(spark, tables_dir, "quality", "score_with_saved_model").rows
+    loaded = DecisionTreeClassificationModel.load(model_dir)
     loaded = loaded.setRawPredictionCol("").setProbabilityCol("")
-    return loaded.transform(run.prepared.rows).select("line_id", "prediction")
+    return loaded.transform(rows).select("line_id", "prediction")
 
 
 def tree_depth_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

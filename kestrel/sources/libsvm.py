@@ -44,7 +44,8 @@ REJECT_COLUMNS = ["line_id", "dataset", "reason", "line"]
 _INT_MAX = 2147483647
 
 # A whole line of well-shaped tokens: a decimal label, then index:value pairs.
-_WELL_SHAPED = "^" + DECIMAL + r"([ \t]+[0-9]+:" + DECIMAL + ")*$"
+# The possessive group keeps Java from recursing once per pair on wide lines.
+_WELL_SHAPED = "^" + DECIMAL + r"(?:[ \t]+[0-9]+:" + DECIMAL + r")*+\z"
 
 
 def _label_allowed(dataset: Column, label: Column, class_labels) -> Column:
@@ -76,7 +77,7 @@ def classify_lines(
     class_labels = CLASS_LABELS if class_labels is None else class_labels
     lines = _spread(lines)
     dataset = F.substring_index(F.col("file_name"), "/", 1)
-    body = F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", "")
+    body = F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+\z", "")
     df = lines.select(
         "line_id", dataset.alias("dataset"), "line", body.alias("_body")
     ).withColumn(
@@ -120,7 +121,7 @@ def classify_lines(
     def parse_token(t):
         idx_txt = F.substring_index(t, ":", 1)
         val_txt = F.substring(t, F.length(idx_txt) + 2, 1 << 30)
-        shaped = (F.instr(t, ":") > 0) & idx_txt.rlike("^[0-9]+$") & (val_txt != "")
+        shaped = (F.instr(t, ":") > 0) & idx_txt.rlike(r"^[0-9]+\z") & (val_txt != "")
         idx = F.when(shaped, idx_txt.try_cast("bigint"))
         val = F.when(val_txt.rlike(DECIMAL_FULL), val_txt.cast("double"))
         return F.struct(shaped.alias("ok"), idx.alias("i"), val.alias("v"))

@@ -15,8 +15,8 @@ from kestrel.functions.numbers import DECIMAL, is_finite
 _S = r"[ \t]*"
 _N = f"({DECIMAL})"
 _BRACKET = rf"\[{_S}{_N}{_S},{_S}{_N}{_S},{_S}{_N}{_S}\]"
-TRAIN_LINE = rf"^{_BRACKET}$"
-TEST_LINE = rf"^\({_S}{_N}{_S}\){_S},{_S}{_BRACKET}$"
+TRAIN_LINE = rf"^{_BRACKET}\z"
+TEST_LINE = rf"^\({_S}{_N}{_S}\){_S},{_S}{_BRACKET}\z"
 
 POINT_COLUMNS = ["line_id", "arrived_at", "kind", "label", "x"]
 
@@ -26,7 +26,7 @@ def classify_points(lines: DataFrame) -> DataFrame:
 
     Returns ``line_id, arrived_at, line, kind, label, x``.
     """
-    body = F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+$", "")
+    body = F.regexp_replace(F.col("line"), r"^[ \t]+|[ \t]+\z", "")
     df = lines.select("line_id", "arrived_at", "line", body.alias("_b"))
 
     def num(pattern: str, group: int):

@@ -32,6 +32,7 @@ WATERMARK = "10 minutes"
 def on_time(posts: DataFrame) -> DataFrame:
     """Posts received within ten minutes of their creation."""
     return posts.where(F.col("received_at") <= F.col("created_at") + F.expr(f"INTERVAL {LATE_AFTER}"))
+LONGEST_WINDOW_US = 3_600_000_000
 
 
 def _stream_posts(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
@@ -40,23 +41,22 @@ def _stream_posts(spark: SparkSession, tables_dir: str, max_files: int | None) -
     return posts.withWatermark("created_at", WATERMARK).dropDuplicates(["post_id", "created_at"])
 
 
-def _batch_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same posts from the whole table: the earliest copy, if on time."""
-    return on_time(first_copies(read_table(spark, tables_dir, "posts")))
+def _open_posts(spark: SparkSession, tables_dir: str, closed_until: int | None) -> DataFrame:
+    """Posts of the whole table that may lie in windows still open: the earliest copy, if on time."""
+    posts = read_table(spark, tables_dir, "posts")
+    if closed_until is not None:
+        posts = posts.where(F.unix_micros("created_at") >= closed_until - LONGEST_WINDOW_US)
+    return on_time(first_copies(posts))
 
 
-def _run(query: StreamingQuery) -> str | None:
-    """Wait for an available-now query; return its last watermark (ISO text)."""
-    query.awaitTermination()
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
+def _closed_until(closed: DataFrame | None) -> int | None:
+    """End of the last window written, in microseconds; every window up to it has been written."""
+    return None if closed is None else closed.agg(F.max(F.unix_micros("window_end"))).first()[0]
 
 
-def open_windows_cutoff(watermark: str | None) -> F.Column:
-    """Windows ending after ``watermark`` were still open when the input ended."""
-    if not watermark:
-        return F.lit(True)
-    return F.col("window_end") > F.to_timestamp(F.lit(watermark))
+def _still_open(windows: DataFrame, closed_until: int | None) -> DataFrame:
+    """Windows that the stream has not written yet, whether or not this run read any new post."""
+    return windows if closed_until is None else windows.where(F.unix_micros("window_end") > closed_until)
 
 
 # ------------------------------------------------------------- ingest ----
@@ -117,7 +117,7 @@ def posts_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
     Pass the same ``state_dir`` to resume a stopped ingest.
     """
     state = state_dir or new_run_dir(spark, "posts_ingest_stream")
-    _run(ingest_posts(spark, tables_dir, state + "/table", state + "/checkpoint"))
+    ingest_posts(spark, tables_dir, state + "/table", state + "/checkpoint").awaitTermination()
     return read_ingested(spark, state + "/table")
 
 
@@ -164,11 +164,11 @@ def hashtag_sentiment_windows(
         .trigger(availableNow=True)
         .start()
     )
-    wm = _run(query)
+    query.awaitTermination()
     closed = spark.read.schema(stream.schema).parquet(state + "/windows")
-    still_open = hourly_tag_sentiment(
-        tagged_scores(_batch_posts(spark, tables_dir), lexicon)
-    ).where(open_windows_cutoff(wm))
+    until = _closed_until(closed)
+    windows = hourly_tag_sentiment(tagged_scores(_open_posts(spark, tables_dir, until), lexicon))
+    still_open = _still_open(windows, until)
     return closed.unionByName(still_open).drop("window_end")
 
 
@@ -223,17 +223,14 @@ def popular_hashtags_sliding(
         .trigger(availableNow=True)
         .start()
     )
-    wm = _run(query)
+    query.awaitTermination()
     parts = [
         f"{table}/{n}" for n in list_dir(spark, table) if path_exists(spark, f"{table}/{n}/_SUCCESS")
     ]
-    still_open = top_tags(
-        sliding_tag_counts(_batch_posts(spark, tables_dir)).where(open_windows_cutoff(wm))
-    )
-    result = still_open
-    if parts:
-        closed = spark.read.parquet(*parts).select(*still_open.columns)
-        result = closed.unionByName(still_open)
+    closed = spark.read.parquet(*parts) if parts else None
+    until = _closed_until(closed)
+    still_open = top_tags(_still_open(sliding_tag_counts(_open_posts(spark, tables_dir, until)), until))
+    result = still_open if closed is None else closed.select(*still_open.columns).unionByName(still_open)
     return result.select("window_start", "rank", "tag", "n_posts")
 
 
