@@ -13,8 +13,13 @@ the larger ones) is at least 0.8. Exact copies are grouped first; then:
 2. **Bands.** Texts that agree in all slots of a band meet in a bucket. Each
    member is compared with the bucket's most central one, never with all others.
 3. **Verification** counts the true multiset overlap of every such pair.
-4. **Second look.** Where a bucket still holds texts of different classes, members
-   of different classes are compared too, so no link between classes is lost.
+4. **Second look.** Links between members that a bucket's central text left in
+   different classes. If two texts are near-duplicates and one of them is not one of
+   the central text's, both have more, or both have fewer, of some shingle than the
+   central text: otherwise their distance would be the sum of their distances to it.
+   So members meet again by the shingles in which they depart from the central text,
+   and each such group is compared with one of its members in turn. Work stays linear
+   in the size of a group, also where thousands of texts are just not similar enough.
 """
 
 from __future__ import annotations
@@ -123,10 +128,14 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], batch.column(1)[lo:hi], bands], ["id", "copy_key", "bands"])
 
 
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose multisets of shingles are similar enough, counted in full."""
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each pair's multisets of shingles are similar enough, and where ``id`` departs from ``head``.
+
+    ``departs`` has a number for every shingle that ``id`` has more often, and another for
+    every one that it has less often.
+    """
     for batch in batches:
-        keep = []
+        similar, departs = [], []
         for lo, hi, data, offsets in text_blocks(batch.column(2)):
             left = list(_bags(data, offsets))
             right = []
@@ -135,16 +144,27 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for (a, m), (b, n) in zip(left, right):
                 _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
                 shared = np.minimum(m[i], n[j]).sum()
-                keep.append(shared >= SIMILARITY * (m.sum() + n.sum() - shared))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+                similar.append(shared >= SIMILARITY * (m.sum() + n.sum() - shared))
+                m, n = m.copy(), n.copy()
+                m[i], n[j] = m[i] - n[j], n[j] - m[i]
+                departs.append(np.concatenate([a[m > 0], mix(b[n > 0] + _GOLDEN)]).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(similar, pa.bool_()), pa.array(departs, pa.list_(pa.int64()))],
+            ["id", "head", "similar", "departs"],
+        )
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The near-duplicate pairs among candidate ``src, dst`` pairs."""
-    one = texts.select(F.col("id").alias("src"), F.col("text").alias("one"))
-    other = texts.select(F.col("id").alias("dst"), F.col("text").alias("other"))
-    joined = pairs.join(one, "src").join(other, "dst").select("src", "dst", "one", "other")
-    return joined.mapInArrow(_verified, "src long, dst long")
+def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id, head, similar, departs`` for candidate pairs ``id, head``."""
+    one = texts.select("id", F.col("text").alias("one"))
+    other = texts.select(F.col("id").alias("head"), F.col("text").alias("other"))
+    joined = pairs.join(one, "id").join(other, "head").select("id", "head", "one", "other")
+    return joined.mapInArrow(_compared, "id long, head long, similar boolean, departs array<long>")
+
+
+def _links(compared: DataFrame) -> DataFrame:
+    pair = F.least("id", "head").alias("src"), F.greatest("id", "head").alias("dst")
+    return compared.where("similar").select(*pair).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -182,30 +202,35 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     heads = materialize(
         shared.join(crowds, "id").groupBy("bucket").agg(F.max_by("id", rank).alias("head")), f"{folder}/heads"
     )
-    pair = F.least("id", "head").alias("src"), F.greatest("id", "head").alias("dst")
-    pairs = materialize(shared.join(heads, "bucket").where("id <> head").select(*pair).distinct(), f"{folder}/pairs")
-    links = materialize(_links(pairs, texts), f"{folder}/links")
+    pairs = shared.join(heads, "bucket").where("id <> head").select("id", "head").distinct()
+    compared = materialize(_compare(pairs, texts), f"{folder}/compared")
+    links = materialize(_links(compared), f"{folder}/links")
     vertices = members.select(F.col("first").alias("account_id")).distinct()
     classes = materialize(connected_components(vertices, links, f"{folder}/classes-1"), f"{folder}/labels-1")
 
-    # Buckets whose members belong to different classes: compare across the classes.
-    labelled = materialize(
-        shared.join(classes.select(F.col("account_id").alias("id"), "component"), "id"),
-        f"{folder}/labelled",
+    # Only central texts that reject a member can hide a link between others.
+    doubtful = compared.where(~F.col("similar")).select("head").distinct()
+    labelled = compared.join(doubtful, "head", "left_semi").join(
+        classes.select(F.col("account_id").alias("id"), "component"), "id"
+    )
+    departures = materialize(
+        labelled.join(crowds, "id").select("id", "head", "component", rank.alias("rank"), F.explode("departs").alias("shingle")),
+        f"{folder}/departures",
+    )
+    groups = (
+        departures.groupBy("head", "shingle")
+        .agg(F.min("component").alias("a"), F.max("component").alias("b"), F.max_by(F.struct("id", "component"), "rank").alias("centre"))
+        .where("a < b").select("head", "shingle", "centre")
     )
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
-    mixed = materialize(labelled.join(mixed, "bucket", "left_semi"), f"{folder}/mixed")
-    left = mixed.select("bucket", F.col("id").alias("src"), F.col("component").alias("src_class"))
-    right = mixed.select("bucket", F.col("id").alias("dst"), F.col("component").alias("dst_class"))
     across = (
-        left.join(right, "bucket").where("src_class < dst_class")
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-        .join(pairs, ["src", "dst"], "left_anti")
+        departures.join(groups, ["head", "shingle"]).where("component <> centre.component")
+        .select("id", F.col("centre.id").alias("head")).distinct()
+        .join(compared.select("id", "head"), ["id", "head"], "left_anti")
     )
     across = materialize(across, f"{folder}/pairs-across")
     if not across.isEmpty():
-        more = materialize(_links(across, texts), f"{folder}/links-across")
-        links = links.union(more)
+        more = materialize(_links(_compare(across, texts)), f"{folder}/links-across")
+        links = links.union(more).distinct()
         classes = connected_components(vertices, links, f"{folder}/classes-2")
 
     ends = links.select(F.col("src").alias("first")).union(links.select("dst"))
