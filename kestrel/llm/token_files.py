@@ -15,6 +15,7 @@ manifest is ever read.
 from __future__ import annotations
 
 import io
+import os
 import struct
 import uuid
 from array import array
@@ -106,6 +107,7 @@ class TokenFile:
 
 @cache
 def _words(tokenizer_json: str) -> WordCache:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 

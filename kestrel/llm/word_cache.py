@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from operator import itemgetter
 
 _BOUNDARY = re.compile(r" (?=\S)")
+_FIRST = itemgetter(0)
 
 
 class WordCache:
@@ -33,10 +35,10 @@ class WordCache:
         known, tails, heads, new = self.ids, [], [], set()
         for text in texts:
             head, *words = (text or "").split(" ")
-            missing = {word for word in words if word not in known}
-            if any(not word or word[0].isspace() for word in missing):
+            missing = set(words).difference(known)
+            if "" in missing or any(map(str.isspace, map(_FIRST, missing))):
                 head, *words = _BOUNDARY.split(text)
-                missing = {word for word in words if word not in known}
+                missing = set(words).difference(known)
             new |= missing
             heads.append(head)
             tails.append(words)
