@@ -42,3 +42,12 @@ def hash_split(
     return F.when(
         hash_bucket(*key_parts, seed=seed, buckets=buckets) < cut, F.lit("train")
     ).otherwise(F.lit("test"))
+
+
+def stored_row_split(train_fraction: float = 0.7, seed: str = DEFAULT_SEED) -> Column:
+    """A random 'train' or 'test' for rows without a key, read from Parquet files.
+
+    Each row is drawn by its file and its position in it, so equal rows may part, and
+    the same seed splits the same files alike however Spark cuts them into tasks.
+    """
+    return hash_split("_metadata.file_path", "_metadata.row_index", train_fraction=train_fraction, seed=seed)

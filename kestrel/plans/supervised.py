@@ -179,12 +179,18 @@ def tree_depth_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def tree_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Depth-5 variance tree on the quality data: test MSE and SSE over all rows."""
+def tree_regression(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Depth-5 variance tree on the quality data: test MSE and SSE over all rows.
+
+    The tree is saved to ``model_dir``, by default a new folder; an existing folder is
+    refused unless ``overwrite`` is set.
+    """
     prep = prepare_dataset(spark, tables_dir, "quality", "tree_regression")
     model = fit_tree_regressor(prep.train, max_depth=5, max_bins=32)
-    path = prep.run_dir + "/model"
-    save_model(model, path)
+    path = model_dir or prep.run_dir + "/model"
+    save_model(model, path, overwrite)
     materialize(
         node_table(spark, path, ensemble=False, classification=False),
         prep.run_dir + "/nodes",

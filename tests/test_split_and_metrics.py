@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.split import hash_bucket, hash_split
 from kestrel.operators import metrics
+from kestrel.plans.ratings import random_split
 
 
 def test_split_depends_only_on_key(spark):
@@ -54,3 +55,23 @@ def test_null_label_fails(spark):
 def test_signed_zero_equals_zero(spark):
     df = spark.createDataFrame([(-0.0, 0.0), (1.0, 0.0)], "label double, prediction double")
     assert metrics.classification_error(df).first()["n_wrong"] == 1
+
+
+def test_stored_row_split_is_repeatable_and_whole(spark, scratch):
+    # Ten values, each stored 400 times: copies are rows of their own.
+    spark.range(4000).selectExpr("id % 10 AS v").repartition(3).write.parquet(f"{scratch}/ratings.parquet")
+
+    def split(seed="12345"):
+        rows = random_split(spark, scratch, seed=seed)
+        return rows.select("v", "split", "_metadata.file_path", "_metadata.row_index").collect()
+
+    first = sorted(split())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert sorted(split()) == first
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(split("7")) != first
+    assert len(first) == 4000
+    assert abs(sum(r.split == "train" for r in first) / 4000 - 0.7) <= 2 / 4000**0.5
+    assert {r.v for r in first if r.split == "train"} == {r.v for r in first if r.split == "test"}
