@@ -38,7 +38,7 @@ from kestrel.operators.trees import (
 )
 from kestrel.plans.libsvm_jobs import SPLIT_ROWS_SQL
 from kestrel.plans.prepare import Prepared, prepare_dataset
-from kestrel.session import materialize, new_run_dir
+from kestrel.session import materialize, new_run_dir, refuse_existing
 from kestrel.sources.libsvm import classify_lines
 from kestrel.sources.tables import read_table
 
@@ -125,6 +125,8 @@ def model_save_reload(
     The tree is saved to ``model_dir``, by default a new folder; an existing folder is
     refused unless ``overwrite`` is set.
     """
+    if model_dir:
+        refuse_existing(spark, model_dir, overwrite)
     prep = prepare_dataset(spark, tables_dir, "quality", "model_save_reload")
     fitted = fit_tree_classifier(prep.train, num_classes=2, max_depth=5, max_bins=32)
     path = model_dir or prep.run_dir + "/model"
@@ -187,6 +189,8 @@ def tree_regression(
     The tree is saved to ``model_dir``, by default a new folder; an existing folder is
     refused unless ``overwrite`` is set.
     """
+    if model_dir:
+        refuse_existing(spark, model_dir, overwrite)
     prep = prepare_dataset(spark, tables_dir, "quality", "tree_regression")
     model = fit_tree_regressor(prep.train, max_depth=5, max_bins=32)
     path = model_dir or prep.run_dir + "/model"

@@ -88,3 +88,15 @@ def test_recommendations_are_ranked(spark, tables):
         assert all(a >= b for a, b in zip(scores, scores[1:]))
     fit = ratings.als_fit_rmse(spark, tables).first()
     assert fit["n_scored"] >= 0 and (fit["rmse"] is None or fit["rmse"] >= 0)
+
+
+def test_tree_regression_saves_where_told_and_refuses_to_replace(spark, data_dir, scratch):
+    from pyspark.ml.regression import DecisionTreeRegressionModel
+
+    folder = f"{scratch}/tree"
+    tables = f"{data_dir}/sf0.001"
+    first = supervised.tree_regression(spark, tables, model_dir=folder).collect()
+    assert DecisionTreeRegressionModel.load(folder).depth <= 5
+    with pytest.raises(FileExistsError):
+        supervised.tree_regression(spark, tables, model_dir=folder)
+    assert supervised.tree_regression(spark, tables, model_dir=folder, overwrite=True).collect() == first
