@@ -57,6 +57,11 @@ def targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs
     )
 
 
+def _draw(seed: int, id_col: str) -> Column:
+    """A document's place in the random order."""
+    return F.xxhash64(F.lit(seed), F.col(id_col))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
@@ -68,13 +73,14 @@ def mix_sources(
 ) -> DataFrame:
     """How often the mix takes each document.
 
-    Columns: the id, ``size`` (words), ``source_size``, ``target`` (of its source) and
-    ``repeats``. NULL is a source like any other; NULL and empty texts have size 0 and
+    Columns: the id, ``source``, ``draw`` (its place in the random order), ``size`` (words),
+    ``source_size``, ``target`` (of its source) and ``repeats``. NULL is a source like any other; NULL and empty texts have size 0 and
     are repeated with their source's whole epochs. The same rows and seed always give
-    the same mix. Ids should be unique: rows that repeat one share its place in the order.
+    the same mix. Rows of a source that repeat an id share its place in the order and are
+    taken equally often.
     """
     folder = new_run_dir(docs.sparkSession, "mixing")
-    draw = F.xxhash64(F.lit(seed), F.col(id_col))
+    draw = _draw(seed, id_col)
     sized = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
@@ -102,22 +108,27 @@ def mix_sources(
     plan = materialize(plan.drop("s"), f"{folder}/plan")
 
     planned = sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source")).drop(F.col("p.source"))
-    in_order = Window.partitionBy("source").orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, -1)
-    middle = F.col("before") + F.coalesce(F.sum("size").over(in_order), F.lit(0)) + F.col("size") / 2
+    up_to_here = Window.partitionBy("source").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_place = Window.partitionBy("source", "draw")
+    middle = F.col("before") + F.sum("size").over(up_to_here) - F.sum("size").over(same_place) / 2
     at_end = planned.where("bucket = last_bucket").withColumn("more", (middle <= F.col("extra")).cast("long"))
     others = planned.where("last_bucket IS NULL OR bucket <> last_bucket").withColumn(
         "more", F.coalesce(F.col("bucket") < F.col("last_bucket"), F.lit(False)).cast("long")
     )
     return at_end.unionByName(others).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("whole") + F.col("more")).alias("repeats")
+        F.col("id").alias(id_col), "source", "draw", "size", "source_size", "target", (F.col("whole") + F.col("more")).alias("repeats")
     )
 
 
-def repeat_documents(docs: DataFrame, **options) -> DataFrame:
+def repeat_documents(
+    docs: DataFrame, seed: int = SEED, id_col: str = "doc_id", source_col: str = "source", **options
+) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as :func:`mix_sources` says, or not at all."""
-    repeats = mix_sources(docs, **options).where("repeats > 0").select("doc_id", "repeats")
+    mixed = mix_sources(docs, seed=seed, id_col=id_col, source_col=source_col, **options)
+    repeats = mixed.where("repeats > 0").groupBy("source", "draw").agg(F.max("repeats").alias("repeats"))
+    placed = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("of"), _draw(seed, id_col).alias("place"))
+    kept = placed.join(repeats, F.expr("place = draw AND of <=> source"))
     copies = F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(repeats, "doc_id")
     return kept.select("row", copies.alias("copy")).select("row.*")
 
 

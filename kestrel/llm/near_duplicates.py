@@ -205,8 +205,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     pairs = shared.join(heads, "bucket").where("id <> head").select("id", "head").distinct()
     compared = materialize(_compare(pairs, texts), f"{folder}/compared")
     links = materialize(_links(compared), f"{folder}/links")
+    # Texts of one id belong together, also where one of them is known by a smaller id.
+    spread = members.groupBy("id").agg(F.min("first").alias("src"), F.max("first").alias("last")).where("src < last")
+    of_one_id = members.join(spread, "id").where("first > src").select("src", F.col("first").alias("dst")).distinct()
+    of_one_id = materialize(of_one_id, f"{folder}/links-by-id")
     vertices = members.select(F.col("first").alias("account_id")).distinct()
-    classes = materialize(connected_components(vertices, links, f"{folder}/classes-1"), f"{folder}/labels-1")
+    classes = materialize(connected_components(vertices, links.union(of_one_id), f"{folder}/classes-1"), f"{folder}/labels-1")
 
     # Only central texts that reject a member can hide a link between others.
     doubtful = compared.where(~F.col("similar")).select("head").distinct()
@@ -231,7 +235,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     if not across.isEmpty():
         more = materialize(_links(_compare(across, texts)), f"{folder}/links-across")
         links = links.union(more).distinct()
-        classes = connected_components(vertices, links, f"{folder}/classes-2")
+        classes = connected_components(vertices, links.union(of_one_id), f"{folder}/classes-2")
 
     ends = links.select(F.col("src").alias("first")).union(links.select("dst"))
     degrees = ends.groupBy("first").agg(F.count(F.lit(1)).alias("n"))
@@ -244,10 +248,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the document of the smallest id of every class, all columns kept."""
+    """One row of every class, all columns kept: the document of the smallest id.
+
+    Of several rows with that id, the one with the smallest hash of all its columns stays.
+    """
     classes = near_duplicate_classes(docs, id_col, text_col)
-    kept = classes.where(F.col("class_id") == F.col(id_col)).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    kept = classes.where(F.col("class_id") == F.col(id_col)).groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
+    kept = materialize(kept, new_run_dir(docs.sparkSession, "near-duplicates") + "/kept")
+    single = docs.join(kept.where("n = 1"), id_col, "left_semi")
+    repeated = docs.join(kept.where("n > 1"), id_col, "left_semi")
+    columns = [F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind]
+    order = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    one = repeated.groupBy(id_col).agg(F.min_by(F.struct("*"), order).alias("row")).select("row.*")
+    return single.unionByName(one)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
