@@ -2,8 +2,9 @@
 
 The kernel of two strings sums, over all sequences of four characters that occur in
 both, the product of their weights. The characters need not be adjacent: each step
-may skip one character, which halves the sequence's weight. So ``i.d.i.o.t`` and
-``idxiot`` still resemble ``idiot``.
+may skip one character, which halves the sequence's weight. So ``idxiot`` still resembles
+``idiot``. Skipping a sign between two single letters costs nothing: ``i.d.i.o.t`` and
+``i d i o t`` count like ``idiot``.
 
 **Nyström landmarks.** The machine sees a string only through its kernel values with a
 few hundred landmark strings, whitened by the landmarks' own kernel matrix. The fitted
@@ -48,11 +49,37 @@ for _letter in range(26):
 _CLASS[ord("0") : ord("9") + 1] = 26
 _CLASS[[0x20, *range(0x09, 0x0E)]] = 27
 _CLASS[0x80:0xC0] = 29 + np.arange(64) % 32 % 3
+
+# By a character's first byte. Characters from 0xC2 and 0xE2 on are mostly punctuation, those from 0xF0 on emoji.
+_IS_LETTER = _CLASS < 26
+_IS_LETTER[0xC3:0xF0] = True
+_IS_LETTER[0xE2] = False
 ENTRIES_AT_ONCE = 100_000
 N_SEQUENCES = 32**LENGTH
 _STEPS = [(a, b, c) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
 
 
+def _close_up(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts without the signs that stand between two single letters."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    letter = np.concatenate([[False], _IS_LETTER[data[starts]], [False]])
+    # Whether a character and the one before it are of one text.
+    joined = np.ones(len(starts) + 1, dtype=bool)
+    joined[np.searchsorted(starts, offsets)] = False
+    single = letter[1:-1] & ~(letter[:-2] & joined[:-1]) & ~(letter[2:] & joined[1:])
+    between = np.zeros(len(starts), dtype=bool)
+    between[1:-1] = ~letter[2:-2] & single[:-2] & single[2:] & joined[1:-2] & joined[2:-1]
+    if not between.any():
+        return data, offsets
+    kept = ~np.repeat(between, np.diff(starts, append=len(data)))
+    return data[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+
+def _text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for _, _, data, offsets in text_blocks(texts):
+        yield _close_up(data, offsets)
+
+
 def _sequences(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, float, np.ndarray]]:
     """For each pattern of gaps: the sequence that starts at every byte, its weight, and the
     bytes at which it would run past the end of its text."""
@@ -115,7 +142,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text is toxic; an empty text scores as harmless as any passage can."""
-        best = [_best_scores(data, offsets, self.weights) for _, _, data, offsets in text_blocks(texts)]
+        best = [_best_scores(data, offsets, self.weights) for data, offsets in _text_blocks(texts)]
         return _sigmoid(self.slope * np.concatenate([np.zeros(0), *best]) + self.offset)
 
 
@@ -200,7 +227,7 @@ def train(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds
     if not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(N_SEQUENCES, dtype=np.float32), 0.0, -30.0)
     rng = np.random.default_rng(seed)
-    blocks = [(data, offsets) for _, _, data, offsets in text_blocks(texts)]
+    blocks = list(_text_blocks(texts))
     weights = _first_weights(blocks, toxic)
     clean_passages, first = [], 0
     for data, offsets in blocks:
