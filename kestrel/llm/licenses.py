@@ -1,11 +1,12 @@
 """Licence scan with a positional index of rare words.
 
-Licence notices are kept as word sequences. Of every notice, the words that are rarest
-in the scanned corpus (highest inverse document frequency) form the index: each word
-points to the notices that hold it and its position there. A file's indexed words vote
+Licence notices are kept as word sequences. Of every notice's key phrase, the words that
+are rarest in the scanned corpus (highest inverse document frequency) form the index: each
+word points to the notices that hold it and its position there. A file's indexed words vote
 for (notice, start) pairs, where start is the word's position in the file less its
-position in the notice. Starts with enough votes are checked: the notice's key phrase
-must stand exactly at its place, and most other words at theirs.
+position in the notice; it is negative if the file begins in the middle of a notice. Starts
+with enough votes are checked: the notice's key phrase must stand exactly at its place and,
+unless it names the licence, most other words at theirs.
 
 Everything is a column expression over one row, so a scan needs no shuffle and files
 without an indexed word cost little more than splitting them into words.
@@ -22,8 +23,7 @@ from kestrel.sources.tables import read_table
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-INDEXED_WORDS = 5  # per notice
-MIN_VOTES = 2
+MIN_VOTES = 2  # also the indexed words per notice: a match has the whole key phrase, so all of them vote
 MIN_SHARE = 0.6
 
 # Phrases that settle a licence by themselves, and the label each gives.
@@ -50,6 +50,17 @@ NOTICES = [
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4"),
 ]
 
+# Key phrases that name a licence, whatever stands around them.
+NAMES = {
+    "gnu general public license version 3",
+    "gnu general public license version 2",
+    "gnu lesser general public license",
+    "mozilla public license v 2",
+    "cc by sa",
+    "creative commons attribution 4",
+}
+LONGEST = max(len(notice.split()) for _, notice, _ in NOTICES)
+
 
 def license_words(text: Column) -> Column:
     """Words of ``text`` with A to Z in lower case; NULL and empty texts have none."""
@@ -62,16 +73,16 @@ def _literals(words: list[str]) -> Column:
 
 
 def rare_words(docs: DataFrame, text_col: str = "text") -> dict[int, list[str]]:
-    """For each notice, its words that the fewest documents of ``docs`` contain.
+    """For each notice, the words of its key phrase that the fewest documents of ``docs`` contain.
 
-    Counts all documents; only the notices' own vocabulary reaches Spark's driver.
+    Counts all documents; only the phrases' own vocabulary reaches Spark's driver.
     """
-    vocabulary = sorted({word for _, notice, _ in NOTICES for word in notice.split()})
+    vocabulary = sorted({word for _, _, key in NOTICES for word in key.split()})
     present = docs.select(F.explode(F.array_intersect(license_words(F.col(text_col)), _literals(vocabulary))).alias("word"))
     found = {row["word"]: row["count"] for row in present.groupBy("word").count().collect()}
     return {
-        i: sorted(set(notice.split()), key=lambda word: (found.get(word, 0), word))[:INDEXED_WORDS]
-        for i, (_, notice, _) in enumerate(NOTICES)
+        i: sorted(set(key.split()), key=lambda word: (found.get(word, 0), word))[:MIN_VOTES]
+        for i, (_, _, key) in enumerate(NOTICES)
     }
 
 
@@ -97,26 +108,27 @@ def _base_places(words: Column, hits: Column) -> Column:
 def _notice_matches(words: Column, starts: Column) -> Column:
     """Verified notices among voted starts, as (label, share of the notice's words in place).
 
-    A start is one number: the notice's number times 2**40, plus the start.
+    A start is one number: the notice's number times 2**40, plus the start, plus ``LONGEST``
+    to keep it from being negative.
     """
     found = []
+    place = lambda s: s.bitwiseAND((1 << 40) - 1) - LONGEST
     for i, (label, notice, key) in enumerate(NOTICES):
         parts, key_parts = notice.split(), key.split()
         key_at = len(re.match(rf"(.*?)\b{re.escape(key)}\b", notice)[1].split())
         own = F.filter(starts, lambda s: F.shiftright(s, 40) == i)
 
         def share(s, parts=parts):
-            start = s.bitwiseAND((1 << 40) - 1)
+            start = place(s)
             in_place = [
                 (F.coalesce(F.get(words, (start + k).cast("int")), F.lit("")) == part).cast("int") for k, part in enumerate(parts)
             ]
             return sum(in_place, F.lit(0)) / len(parts)
 
-        keyed = F.filter(
-            own, lambda s: _stands_at(words, (s.bitwiseAND((1 << 40) - 1) + key_at).cast("int"), key_parts)
-        )
-        found.append(F.transform(keyed, lambda s: F.struct(F.lit(label).alias("label"), share(s).alias("share"))))
-    return F.filter(F.concat(*found), lambda match: match["share"] >= MIN_SHARE)
+        keyed = F.filter(own, lambda s: _stands_at(words, (place(s) + key_at).cast("int"), key_parts))
+        matches = F.transform(keyed, lambda s: F.struct(F.lit(label).alias("label"), share(s).alias("share")))
+        found.append(matches if key in NAMES else F.filter(matches, lambda match: match["share"] >= MIN_SHARE))
+    return F.concat(*found)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,9 +143,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     index = rare_words(docs, text_col)
     indexed = sorted({word for words in index.values() for word in words} | {"mit", "apache", "nc"})
-    # A notice that starts before the file's first word has no place to be checked at.
     postings = {
-        word: [(i << 40) - at for i, (_, notice, _) in enumerate(NOTICES) if word in index[i] for at, other in enumerate(notice.split()) if other == word]
+        word: [(i << 40) + LONGEST - at for i, (_, notice, _) in enumerate(NOTICES) if word in index[i] for at, other in enumerate(notice.split()) if other == word]
         for word in indexed
     }
     entries = F.create_map(*[x for word, places in postings.items() for x in (F.lit(word), F.array(*map(F.lit, places)).cast("array<bigint>"))])
@@ -149,12 +160,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     enough = F.filter(
         "_votes", lambda vote, i: (i >= MIN_VOTES - 1) & (F.get("_votes", i - (MIN_VOTES - 1)) == vote)
     )
-    whole = F.filter(F.array_distinct(enough), lambda s: s.bitwiseAND((1 << 40) - 1) < (1 << 39))
     found = (
         words.withColumn("_hits", hits)
         .withColumn("_votes", F.array_sort(votes))
         .withColumn("_base", _base_places(F.col("_words"), F.col("_hits")))
-        .withColumn("_starts", whole)
+        .withColumn("_starts", F.array_distinct(enough))
         .withColumn("_notices", _notice_matches(F.col("_words"), F.col("_starts")))
     )
     base_labels = F.transform("_base", lambda place: place["label"])
