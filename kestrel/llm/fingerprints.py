@@ -25,7 +25,8 @@ def add_anchors(docs: DataFrame, text_col: str, prefix: str = "") -> DataFrame:
     """``docs`` with ``<prefix>positions`` and ``<prefix>anchors``, in text order.
 
     Positions count words from 0. Anchors are 32-bit hashes of the chosen runs. A text of
-    fewer than eight words, NULL and empty ones included, has one anchor for all its words.
+    fewer than eight words, NULL and empty ones included, has one anchor for all its words;
+    so has a longer one of which no run is chosen.
     """
     words, pairs, positions, anchors = f"{prefix}_words", f"{prefix}_pairs", f"{prefix}positions", f"{prefix}anchors"
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -40,9 +41,8 @@ def add_anchors(docs: DataFrame, text_col: str, prefix: str = "") -> DataFrame:
         docs.withColumn(words, F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda w: F.xxhash64(w)))
         .withColumn(pairs, F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), pair))
         .withColumn(positions, F.when(last < 0, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), at_edge)))
-        # A text whose runs all have their smallest pair inside is known by its first run.
+        .withColumn(anchors, F.when(F.size(positions) == 0, F.array(F.hash(words))).otherwise(F.transform(positions, lambda i: F.hash(F.slice(words, i + 1, RUN)))))
         .withColumn(positions, F.when(F.size(positions) == 0, F.array(F.lit(0))).otherwise(F.col(positions)))
-        .withColumn(anchors, F.transform(positions, lambda i: F.hash(F.slice(words, i + 1, RUN))))
         .drop(words, pairs)
     )
 
