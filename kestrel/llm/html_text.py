@@ -24,11 +24,11 @@ from kestrel.sources.tables import read_table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())  # no tags inside
 HIDDEN = frozenset(
-    "head title script style template noscript iframe noembed noframes object audio video canvas svg datalist dialog".split()
+    "head title script style template noscript iframe noembed noframes object audio video canvas svg datalist".split()
 )
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 BLOCKS = SPACED | frozenset(
-    "address article aside body center dd details div dt figcaption footer form header html legend li main nav "
+    "address article aside body center dd details dialog div dt figcaption footer form header html legend li main nav "
     "section summary optgroup option caption tr td th".split()
 )
 CLOSES_PARAGRAPH = BLOCKS - {"option", "optgroup", "caption", "body", "html", "legend", "summary"}
@@ -69,9 +69,8 @@ class Node:
     @property
     def hidden(self) -> bool:
         a = self.attributes
-        return self.tag in HIDDEN or bool(a) and (
+        return self.tag in HIDDEN or self.tag == "dialog" and "open" not in a or bool(a) and (
             "hidden" in a
-            or a.get("aria-hidden") == "true"
             or self.tag == "input" and a.get("type", "").lower() == "hidden"
             or _HIDING_STYLE.search(a.get("style", "")) is not None
         )
