@@ -57,9 +57,10 @@ def targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs
     )
 
 
-def _draw(seed: int, id_col: str) -> Column:
-    """A document's place in the random order."""
-    return F.xxhash64(F.lit(seed), F.col(id_col))
+def _draw(seed: int, id_col: str, text_col: str) -> Column:
+    """A document's place in the random order, by its id, or by its text if it has none."""
+    of_text = F.xxhash64(F.lit(seed), F.col(text_col))
+    return F.when(F.col(id_col).isNull(), of_text).otherwise(F.xxhash64(F.lit(seed), F.col(id_col)))
 
 
 def mix_sources(
@@ -77,10 +78,10 @@ def mix_sources(
     ``source_size``, ``target`` (of its source) and ``repeats``. NULL is a source like any other; NULL and empty texts have size 0 and
     are repeated with their source's whole epochs. The same rows and seed always give
     the same mix. Rows of a source that repeat an id share its place in the order and are
-    taken equally often.
+    taken equally often; so are those without an id that have equal texts.
     """
     folder = new_run_dir(docs.sparkSession, "mixing")
-    draw = _draw(seed, id_col)
+    draw = _draw(seed, id_col, text_col)
     sized = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
@@ -121,12 +122,12 @@ def mix_sources(
 
 
 def repeat_documents(
-    docs: DataFrame, seed: int = SEED, id_col: str = "doc_id", source_col: str = "source", **options
+    docs: DataFrame, seed: int = SEED, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options
 ) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as :func:`mix_sources` says, or not at all."""
-    mixed = mix_sources(docs, seed=seed, id_col=id_col, source_col=source_col, **options)
+    mixed = mix_sources(docs, seed=seed, id_col=id_col, text_col=text_col, source_col=source_col, **options)
     repeats = mixed.where("repeats > 0").groupBy("source", "draw").agg(F.max("repeats").alias("repeats"))
-    placed = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("of"), _draw(seed, id_col).alias("place"))
+    placed = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("of"), _draw(seed, id_col, text_col).alias("place"))
     kept = placed.join(repeats, F.expr("place = draw AND of <=> source"))
     copies = F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))
     return kept.select("row", copies.alias("copy")).select("row.*")

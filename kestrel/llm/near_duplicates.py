@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.bytewords import SpanHasher, find_words, mix, shingles, text_blocks
@@ -125,7 +125,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lo, hi, data, offsets in text_blocks(batch.column(2)):
             keys = _band_keys(signatures(list(_bags(data, offsets)))).view(np.int64)
             bands = pa.ListArray.from_arrays(pa.array(np.arange(hi - lo + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0)[lo:hi], batch.column(1)[lo:hi], bands], ["id", "copy_key", "bands"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(i)[lo:hi] for i in (0, 1, 3)), bands], ["id", "copy_key", "nameless", "bands"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +167,12 @@ def _links(compared: DataFrame) -> DataFrame:
     return compared.where("similar").select(*pair).distinct()
 
 
+def _known_as(id_col: str, text_col: str) -> Column:
+    """A document's id, or a large number derived from its text if it has none."""
+    of_text = F.xxhash64(F.coalesce(text_col, F.lit(""))).bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    return F.coalesce(F.col(id_col).cast("long"), of_text)
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every document: ``<id_col>, class_id, n_links``.
 
@@ -176,19 +182,29 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts are equal are always of one class, as are all texts without a word, NULL included. Ids must
     be integers; a repeated id is one document of several texts and links them.
     Other columns are ignored.
+
+    A document without an id is compared like any other, and its id stays NULL. A class in
+    which no document has an id has a number of 2**62 or more, derived from its texts.
     """
+    return _classes(docs, id_col, text_col).select(F.when(~F.col("nameless"), F.col("id")).alias(id_col), "class_id", "n_links")
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, nameless, class_id, n_links`` of every row, with ids as in :func:`_known_as`."""
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_run_dir(spark, "near-duplicates")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(
+        _known_as(id_col, text_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.col(id_col).isNull().alias("nameless")
+    )
     signed = materialize(
-        texts.select("id", F.unhex(F.md5("text")).alias("copy_key"), "text").mapInArrow(
-            _signed, "id long, copy_key binary, bands array<long>"
+        texts.select("id", F.unhex(F.md5("text")).alias("copy_key"), "text", "nameless").mapInArrow(
+            _signed, "id long, copy_key binary, nameless boolean, bands array<long>"
         ),
         f"{folder}/signatures",
     )
     copies = signed.groupBy("copy_key").agg(F.min("id").alias("first"))
-    members = materialize(signed.select("id", "copy_key").join(copies, "copy_key").select("id", "first"), f"{folder}/copies")
+    members = materialize(signed.select("id", "copy_key", "nameless").join(copies, "copy_key").select("id", "nameless", "first"), f"{folder}/copies")
     firsts = signed.join(members.where("id = first").select("id").distinct(), "id", "left_semi")
     banded = materialize(firsts.select("id", F.explode("bands").alias("bucket")), f"{folder}/bands")
 
@@ -241,7 +257,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     degrees = ends.groupBy("first").agg(F.count(F.lit(1)).alias("n"))
     of_text = classes.select(F.col("account_id").alias("first"), F.col("component").alias("class_id")).join(degrees, "first", "left")
     return members.join(of_text, "first").select(
-        F.col("id").alias(id_col),
+        "id",
+        "nameless",
         "class_id",
         (F.coalesce("n", F.lit(0)) + (F.col("id") != F.col("first")).cast("int")).cast("long").alias("n_links"),
     )
@@ -251,15 +268,16 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row of every class, all columns kept: the document of the smallest id.
 
     Of several rows with that id, the one with the smallest hash of all its columns stays.
+    Documents without an id come after all others, and one of each class of them stays.
     """
-    classes = near_duplicate_classes(docs, id_col, text_col)
-    kept = classes.where(F.col("class_id") == F.col(id_col)).groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
+    kept = _classes(docs, id_col, text_col).where("class_id = id").groupBy(F.col("id").alias("_known_as")).agg(F.count(F.lit(1)).alias("n"))
     kept = materialize(kept, new_run_dir(docs.sparkSession, "near-duplicates") + "/kept")
-    single = docs.join(kept.where("n = 1"), id_col, "left_semi")
-    repeated = docs.join(kept.where("n > 1"), id_col, "left_semi")
+    known = docs.withColumn("_known_as", _known_as(id_col, text_col))
+    single = known.join(kept.where("n = 1"), "_known_as", "left_semi").select(docs.columns)
+    repeated = known.join(kept.where("n > 1"), "_known_as", "left_semi")
     columns = [F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind]
     order = F.xxhash64(*columns, *(column.isNull() for column in columns))
-    one = repeated.groupBy(id_col).agg(F.min_by(F.struct("*"), order).alias("row")).select("row.*")
+    one = repeated.groupBy("_known_as").agg(F.min_by(F.struct(docs.columns), order).alias("row")).select("row.*")
     return single.unionByName(one)
 
 
