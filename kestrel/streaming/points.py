@@ -8,8 +8,9 @@ rule of MLlib's streaming k-means,
     weight' = weight * decay + m,   centre' = (centre * weight * decay + sum) / weight',
 
 where ``m`` and ``sum`` are the count and the sum of the slice's points nearest
-to the centre and ``decay = 0.5 ** (slice / half_life)``. The first slice seeds
-the centres with batch k-means. A slice's counts and sums are one grouped
+to the centre and ``decay = 0.5 ** (slice / half_life)``. Batch k-means seeds the
+centres as soon as k training points have arrived; the points of earlier slices wait
+in the written state and count with the slice in which that happens. A slice's counts and sums are one grouped
 aggregate over that slice's points; the centres themselves are k rows.
 
 The stream is deduplicated by ``line_id`` under a watermark on ``arrived_at``
@@ -22,6 +23,7 @@ a restart never applies a batch twice.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -74,23 +76,35 @@ class StreamingKMeansState:
         if path_exists(spark, f"{self.state}/centers/batch={batch_id}/_SUCCESS"):
             return
         centers, weights = self._load(spark, batch_id)
+        if centers is None:
+            waiting = [v for v in _committed(spark, self.state + "/waiting", "batch=") if v < batch_id]
+            if waiting:
+                batch = batch.unionByName(spark.read.parquet(f"{self.state}/waiting/batch={waiting[-1]}"))
         secs = F.unix_seconds("arrived_at")
         sliced = batch.withColumn(
             "slice", (F.floor(secs / self.slice_seconds) * self.slice_seconds).cast("bigint")
         ).persist()
         try:
-            slices = [r["slice"] for r in sliced.select("slice").distinct().orderBy("slice").collect()]
-            if not slices:
+            n_train = F.count_if(F.col("kind") == "train").alias("n")
+            counts = sliced.groupBy("slice").agg(n_train).orderBy("slice").collect()
+            if not counts:
                 return
+            slices = [r["slice"] for r in counts]
+            points = sliced
+            if centers is None:
+                so_far = accumulate(r["n"] for r in counts)
+                slices = [s for s, n in zip(slices, so_far) if n >= self.k]
+                if slices:
+                    points = sliced.withColumn("slice", F.greatest("slice", F.lit(slices[0])))
+                else:
+                    sliced.drop("slice").write.mode("overwrite").parquet(f"{self.state}/waiting/batch={batch_id}")
             per_slice = []
             as_of = None
             for s in slices:
-                part = sliced.where(F.col("slice") == s)
+                part = points.where(F.col("slice") == s)
                 train = part.where(F.col("kind") == "train")
                 if centers is None:
                     seed_rows = train.select(array_to_vector("x").alias("features"))
-                    if seed_rows.limit(self.k).count() < self.k:
-                        continue
                     centers = ordered_centers(fit_kmeans(seed_rows, self.k, seed=self.seed))
                     weights = [0.0] * len(centers)
                 per_slice.append((s, [list(c) for c in centers]))
@@ -119,7 +133,7 @@ class StreamingKMeansState:
                     new_weights.append(total)
                 centers, weights = new_centers, new_weights
                 as_of = datetime.fromtimestamp(s + self.slice_seconds, tz=timezone.utc)
-            tests = sliced.where(F.col("kind") == "test")
+            tests = points.where(F.col("kind") == "test")
             if per_slice:
                 assign = None
                 for s, cs in per_slice:
