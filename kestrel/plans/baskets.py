@@ -14,6 +14,7 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import materialize, new_run_dir
 from kestrel.sources.tables import read_table
 
 MIN_SUPPORT = 0.02
@@ -55,14 +56,46 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rules 'these products imply that product' with confidence at least 0.5."""
-    model, _ = fit_itemsets(read_table(spark, tables_dir, "baskets"))
-    rules = model.associationRules
-    return rules.select(
+def _rule_table(model: FPGrowthModel) -> DataFrame:
+    return model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.get(F.col("consequent"), 0).alias("consequent"),
         F.col("confidence").cast("double"),
         F.col("lift").cast("double"),
         F.col("support").cast("double"),
     )
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules 'these products imply that product' with confidence at least 0.5."""
+    model, _ = fit_itemsets(read_table(spark, tables_dir, "baskets"))
+    return _rule_table(model)
+
+
+def apply_rules(baskets: DataFrame, rules: DataFrame, item_counts: DataFrame) -> DataFrame:
+    """``basket_id, product, confidence``: what the rules add to each basket (``basket_id, items``).
+
+    A rule (``antecedent, consequent, confidence``) applies to a basket that holds its
+    whole antecedent but not its consequent; the most confident rule for a product counts.
+    Each rule is filed under the antecedent's rarest product (by ``item_counts``: ``item,
+    n``), so a basket meets only rules of which it holds that product, and common
+    products bring few rules along.
+    """
+    products = rules.select("antecedent", F.explode("antecedent").alias("item")).distinct()
+    rarest = products.join(item_counts, "item").groupBy("antecedent").agg(F.min(F.struct("n", "item")).alias("rarest"))
+    filed = rules.join(rarest, "antecedent").select(F.col("rarest.item").alias("item"), "antecedent", "consequent", "confidence")
+    keys = filed.select("item").distinct()
+    held = baskets.select("basket_id", "items", F.explode("items").alias("item")).join(keys, "item", "left_semi")
+    whole = F.size(F.array_except("antecedent", "items")) == 0
+    applied = held.join(filed, "item").where(whole & ~F.array_contains("items", F.col("consequent")))
+    return applied.groupBy("basket_id", F.col("consequent").alias("product")).agg(F.max("confidence").alias("confidence"))
+
+
+def basket_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every basket, the products that the association rules imply and that it lacks."""
+    run = new_run_dir(spark, "basket_suggestions")
+    baskets = read_table(spark, tables_dir, "baskets")
+    model, _ = fit_itemsets(baskets)
+    rules = materialize(_rule_table(model), f"{run}/rules")
+    counts = model.freqItemsets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("item"), F.col("freq").alias("n"))
+    return apply_rules(clean_baskets(baskets), rules, materialize(counts, f"{run}/item-counts"))

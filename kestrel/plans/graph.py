@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
+from kestrel.operators.friends import suggest_friends
 from kestrel.session import materialize, new_run_dir
 from kestrel.sources.tables import read_table
 
@@ -95,6 +96,13 @@ def top_accounts_by_rank(spark: SparkSession, tables_dir: str, top: int = 20) ->
     )
 
 
+def friend_suggestions(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Up to ``top`` accounts that each account may know, by the friends they share."""
+    edges = G.simple_edges(read_table(spark, tables_dir, "links"))
+    accounts = read_table(spark, tables_dir, "accounts")
+    return suggest_friends(edges, accounts, new_run_dir(spark, "friend_suggestions"), top)
+
+
 def power_iteration_clustering(
     spark: SparkSession, tables_dir: str, k: int = 2
 ) -> DataFrame:
@@ -137,6 +145,22 @@ SELECT v.account_id,
 FROM v
 """
 
+# DuckDB: friends of friends, counted pair by pair.
+FRIEND_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM links WHERE src <> dst),
+f AS (SELECT a.src AS u, a.dst AS v FROM e a JOIN e b ON a.src = b.dst AND a.dst = b.src),
+c AS (
+  SELECT x.u AS account_id, y.u AS suggested_id, count(*) AS n_common
+  FROM f x JOIN f y ON x.v = y.v AND x.u <> y.u
+  WHERE y.u IN (SELECT account_id FROM accounts)
+    AND NOT EXISTS (SELECT 1 FROM e WHERE e.src = x.u AND e.dst = y.u)
+  GROUP BY 1, 2
+)
+SELECT account_id, (row_number() OVER best)::INTEGER AS rank, suggested_id, n_common
+FROM c WINDOW best AS (PARTITION BY account_id ORDER BY n_common DESC, suggested_id)
+QUALIFY row_number() OVER best <= 10
+"""
+
 CONNECTED_COMPONENTS_SQL = f"""
 WITH RECURSIVE {_GRAPH_CTE},
 u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),

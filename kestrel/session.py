@@ -111,4 +111,5 @@ def materialize(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is given since a partitioned table without rows has no file to take it from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)

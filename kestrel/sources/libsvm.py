@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import DECIMAL, DECIMAL_FULL, is_finite, parse_decimal
@@ -245,6 +245,53 @@ def feature_width(rows: DataFrame) -> int:
     return int(value or 0)
 
 
+@dataclass
+class LoadedFiles:
+    """A dataset loaded from LIBSVM files.
+
+    ``rows``: ``label, indices, values, n_features, file``, a row per valid line.
+    ``rejects``: ``file, reason, line``, the quarantine. ``n_features`` is the width of
+    the dataset, the same on all rows.
+    """
+
+    rows: DataFrame
+    rejects: DataFrame
+    n_features: int
+
+
+def load_libsvm_files(
+    spark: SparkSession,
+    path: str | list[str],
+    out_dir: str,
+    n_features: int | None = None,
+    classes: tuple[float, ...] | None = None,
+    overwrite: bool = False,
+) -> LoadedFiles:
+    """Load LIBSVM text files as other programs write them.
+
+    ``path`` names a file, a folder of files or several of them, compressed or not, on any
+    file system Spark reads. Lines are checked by the rules of this module; ``classes``
+    lists the labels to accept, by default all finite numbers. The rows and the quarantine
+    are written under ``out_dir``, which must not exist unless ``overwrite`` is set.
+
+    The width is ``n_features``, so that files loaded separately can share one, and the
+    load fails if a valid line has a larger index. Without it, the width is the largest
+    index in the valid lines, explicit zeros included.
+    """
+    lines = spark.read.text(path).select(
+        F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row")).alias("line_id"),
+        F.lit("files/").alias("file_name"),
+        F.col("value").alias("line"),
+    )
+    scan = scan_to_tables(lines, out_dir, {"files": classes} if classes else {}, overwrite)
+    found = feature_width(scan.rows)
+    if n_features is not None and found > n_features:
+        raise ValueError(f"{path} has a feature with index {found}, but n_features is {n_features}")
+    width = found if n_features is None else int(n_features)
+    rows = scan.rows.select("label", "indices", "values", F.lit(width).alias("n_features"), F.col("line_id.file").alias("file"))
+    return LoadedFiles(rows, scan.rejects.select(F.col("line_id.file").alias("file"), "reason", "line"), width)
+
+
 def format_line(label: Column, indices: Column, values: Column) -> Column:
     """LIBSVM text for one row: label, then ``index:value`` tokens.
 

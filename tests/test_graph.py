@@ -60,11 +60,11 @@ def test_components_resume(spark, scratch):
     links, accounts = small_graph(spark)
     edges = G.simple_edges(links)
     vertices = G.graph_vertices(accounts, edges)
-    first = {tuple(r) for r in G.connected_components(vertices, edges, scratch + "/cc", max_rounds=1).collect()}
+    with pytest.raises(RuntimeError, match="run again"):
+        G.connected_components(vertices, edges, scratch + "/cc", max_rounds=1)
     again = {tuple(r) for r in G.connected_components(vertices, edges, scratch + "/cc").collect()}
     fresh = {tuple(r) for r in G.connected_components(vertices, edges, scratch + "/cc2").collect()}
     assert again == fresh
-    assert len(first) == len(fresh)
 
 
 def test_triangles(spark):
