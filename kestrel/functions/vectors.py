@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def dense_array(indices: Column | str, values: Column | str, width: int) -> Column:
@@ -31,6 +33,25 @@ def dense_vector(indices: Column | str, values: Column | str, width: int) -> Col
     return array_to_vector(dense_array(indices, values, width))
 
 
+def write_sparse_vectors(rows: DataFrame, size: int, path: str, column: str = "features") -> DataFrame:
+    """Write ``rows`` with sparse ML vectors of ``size`` in ``column``; return a scan of them.
+
+    ``column`` comes as an array of ``struct(index, value)``, indices from 0. No row is
+    widened to ``size`` entries, so the width may be in the millions.
+    """
+    sorted_entries = F.array_sort(column)
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),  # 0 marks a sparse vector
+        F.lit(int(size)).alias("size"),
+        F.transform(sorted_entries, lambda e: e["index"].cast("int")).alias("indices"),
+        F.transform(sorted_entries, lambda e: e["value"].cast("double")).alias("values"),
+    )
+    stored = rows.withColumn(column, vector)
+    stored.write.parquet(path)
+    schema = StructType([StructField(f.name, VectorUDT() if f.name == column else f.dataType) for f in stored.schema])
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
 def squared_distance(x: Column, c: Column) -> Column:
     """Squared Euclidean distance between two ``array<double>`` columns."""
     return F.aggregate(

@@ -473,10 +473,20 @@ def ridge_test_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.test_mse(model.transform(prep.test))
 
 
+def fit_isotonic(train: DataFrame):
+    """The best non-decreasing curve through ``label`` over the first feature.
+
+    Rows of equal feature are first pooled into one, weighted by their number, which
+    leaves the fit unchanged; the solver then merges blocks of those within each task.
+    """
+    pooled = train.groupBy(F.get(to_array("features"), 0).alias("x")).agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("n"))
+    pooled = pooled.select("label", "n", array_to_vector(F.array("x")).alias("features"))
+    return IsotonicRegression(isotonic=True, featureIndex=0, weightCol="n").fit(pooled)
+
+
 def _isotonic(spark: SparkSession, tables_dir: str):
     prep = prepare_dataset(spark, tables_dir, "dose", "isotonic_regression", width=1)
-    model = IsotonicRegression(isotonic=True, featureIndex=0).fit(prep.train)
-    return prep, model
+    return prep, fit_isotonic(prep.train)
 
 
 def isotonic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from kestrel.operators.sentiment import post_scores
 from kestrel.plans.posts import FIRST_COPIES_SQL, POST_COLUMNS, POST_SENTIMENT_SQL, first_copies
 from kestrel.session import list_dir, new_run_dir, path_exists
 from kestrel.sources.tables import read_table, read_table_stream
+from kestrel.streaming.keyed_table import KeyedTable
 
 LATE_AFTER = "10 minutes"
 WATERMARK = "10 minutes"
@@ -62,26 +63,9 @@ def _still_open(windows: DataFrame, closed_until: int | None) -> DataFrame:
 # ------------------------------------------------------------- ingest ----
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Append the posts of one micro-batch that the table does not hold yet.
-
-    Within the batch the earliest copy of each post wins; posts already
-    ingested by earlier batches are dropped with an anti-join on ``post_id``.
-    The batch writes its own folder ``batch=<id>``, replaced if the batch is
-    retried, so a restart never appends a batch twice.
-    """
-    spark = batch.sparkSession
-    fresh = first_copies(batch)
-    done = [
-        name
-        for name in list_dir(spark, table)
-        if name.startswith("batch=") and int(name.split("=", 1)[1]) < batch_id
-        and path_exists(spark, f"{table}/{name}/_SUCCESS")
-    ]
-    if done:
-        seen = spark.read.parquet(*[f"{table}/{n}" for n in done]).select("post_id")
-        fresh = fresh.join(seen, "post_id", "left_anti")
-    fresh.select(*POST_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+def posts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The ingested posts: the earliest copy of each, whichever batch brought it."""
+    return KeyedTable(spark, path, first_copies)
 
 
 def ingest_posts(
@@ -92,25 +76,15 @@ def ingest_posts(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting the post stream into ``table`` (one row per post)."""
-    stream = read_table_stream(spark, tables_dir, "posts", max_files_per_trigger)
+    stream = read_table_stream(spark, tables_dir, "posts", max_files_per_trigger).select(*POST_COLUMNS)
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, table))
+        stream.writeStream.foreachBatch(lambda batch, batch_id: posts_table(spark, table).add(batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The ingested posts: every committed batch folder of ``table``."""
-    done = [
-        f"{table}/{n}"
-        for n in list_dir(spark, table)
-        if n.startswith("batch=") and path_exists(spark, f"{table}/{n}/_SUCCESS")
-    ]
-    return spark.read.parquet(*done).select(*POST_COLUMNS)
-
-
 def posts_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ingest the post stream into a table with one row per post; return the table.
 
@@ -118,7 +92,8 @@ def posts_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
     """
     state = state_dir or new_run_dir(spark, "posts_ingest_stream")
     ingest_posts(spark, tables_dir, state + "/table", state + "/checkpoint").awaitTermination()
-    return read_ingested(spark, state + "/table")
+    posts = posts_table(spark, state + "/table").read()
+    return first_copies(read_table(spark, tables_dir, "posts").select(*POST_COLUMNS).where("false")) if posts is None else posts
 
 
 # ------------------------------------------------- hashtag sentiment ----

@@ -1,13 +1,10 @@
 """Keyed upserts of the ratings stream into the current-ratings table.
 
-Each micro-batch is reduced to one row per (user_id, movie_id) (latest valid
-rating, number of valid rows) and merged with the table's last committed
-version by a full outer join on the key: a stored row is replaced only by a
-newer one (larger ``ts``, or equal ``ts`` and a larger rating), and event
-counts add up. Batch ``b`` writes version ``v=<b>`` and marks it committed; a
-batch that is retried after a crash finds its version committed and skips,
-so no row is applied twice, and Structured Streaming's checkpoint makes sure
-no batch is lost.
+A rating replaces the stored one of its user and movie only if it is newer (larger
+``ts``, or equal ``ts`` and a larger rating), and event counts add up. Both can be merged
+in any order, so each micro-batch is reduced by itself and added to a
+:class:`~kestrel.streaming.keyed_table.KeyedTable`; Structured Streaming's checkpoint
+makes sure that no batch is lost.
 """
 
 from __future__ import annotations
@@ -16,61 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.plans.ratings import CURRENT_COLUMNS, current_ratings
-from kestrel.session import list_dir, new_run_dir, path_exists
+from kestrel.plans.ratings import CURRENT_COLUMNS, valid_rating
+from kestrel.session import new_run_dir
 from kestrel.sources.tables import read_table_stream
+from kestrel.streaming.keyed_table import KeyedTable
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    out = []
-    for name in list_dir(spark, table):
-        if name.startswith("v=") and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def merge_ratings(rows: DataFrame) -> DataFrame:
+    """One row per (user_id, movie_id) of valid ratings that count ``n_events`` events each."""
+    latest = F.max(F.struct("ts", "rating")).alias("latest")
+    merged = rows.groupBy("user_id", "movie_id").agg(latest, F.sum("n_events").alias("n_events"))
+    return merged.select("user_id", "movie_id", "latest.rating", "latest.ts", "n_events")
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The last committed version of the table, or None before the first batch."""
-    versions = committed_versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/v={versions[-1]}").select(*CURRENT_COLUMNS)
-
-
-def merge_current(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert ``new`` rows into ``old`` on (user_id, movie_id)."""
-    o = old.select(
-        "user_id", "movie_id",
-        F.struct("ts", "rating").alias("o"), F.col("n_events").alias("on"),
-    )
-    n = new.select(
-        "user_id", "movie_id",
-        F.struct("ts", "rating").alias("n"), F.col("n_events").alias("nn"),
-    )
-    j = o.join(n, ["user_id", "movie_id"], "full_outer")
-    best = F.when(F.col("o").isNull(), F.col("n")).when(F.col("n").isNull(), F.col("o")).otherwise(
-        F.greatest(F.col("o"), F.col("n"))
-    )
-    return j.select(
-        "user_id",
-        "movie_id",
-        best["rating"].alias("rating"),
-        best["ts"].alias("ts"),
-        (F.coalesce("on", F.lit(0)) + F.coalesce("nn", F.lit(0))).cast("bigint").alias("n_events"),
-    )
-
-
-def upsert_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Merge one micro-batch of raw ratings into ``table`` as version ``batch_id``."""
-    spark = batch.sparkSession
-    if path_exists(spark, f"{table}/v={batch_id}/_SUCCESS"):
-        return
-    older = [v for v in committed_versions(spark, table) if v < batch_id]
-    fresh = current_ratings(batch)
-    if older:
-        prev = spark.read.parquet(f"{table}/v={older[-1]}").select(*CURRENT_COLUMNS)
-        fresh = merge_current(prev, fresh)
-    fresh.select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+def ratings_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, merge_ratings)
 
 
 def upsert_ratings(
@@ -82,8 +39,9 @@ def upsert_ratings(
 ) -> StreamingQuery:
     """Start merging the ratings stream into ``table``."""
     stream = read_table_stream(spark, tables_dir, "ratings", max_files_per_trigger)
+    events = stream.where(valid_rating()).withColumn("n_events", F.lit(1).cast("long")).select(*CURRENT_COLUMNS)
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, table))
+        events.writeStream.foreachBatch(lambda batch, batch_id: ratings_table(spark, table).add(batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -99,7 +57,7 @@ def ratings_upsert_stream(
     """
     state = state_dir or new_run_dir(spark, "ratings_upsert_stream")
     upsert_ratings(spark, tables_dir, state + "/table", state + "/checkpoint").awaitTermination()
-    current = read_current(spark, state + "/table")
+    current = ratings_table(spark, state + "/table").read()
     if current is None:
         return spark.createDataFrame(
             [], "user_id bigint, movie_id bigint, rating double, ts bigint, n_events bigint"
