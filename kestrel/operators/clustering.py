@@ -13,6 +13,7 @@ lexicographic order; ties in distance go to the lower number.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +78,32 @@ def centers_long(
         for j, v in enumerate(c)
     ]
     return spark.createDataFrame(rows, "cluster int, dim int, center double, wssse double")
+
+
+def segment_rows(table: DataFrame, feature_cols: list[str], k: int, seed: int = 1, max_iter: int = 100) -> DataFrame:
+    """``table`` with ``segment``, one of ``k`` groups of rows with similar counts in ``feature_cols``.
+
+    A count c enters as ln(1 + c), centred and divided by the standard deviation over all
+    rows. Rows of equal counts are one weighted point, so they always share a segment.
+    Segments are numbered from 0 by the order of their centres.
+    """
+    logs = {c: F.log1p(F.col(c).cast("double")) for c in feature_cols}
+    stats = table.agg(*[F.avg(v).alias(f"mean_{c}") for c, v in logs.items()], *[F.stddev_pop(v).alias(f"std_{c}") for c, v in logs.items()]).first()
+    scaled = [(v - F.lit(stats[f"mean_{c}"])) / F.lit(stats[f"std_{c}"]) if stats[f"std_{c}"] else F.lit(0.0) for c, v in logs.items()]
+    point = F.array(*scaled)
+    points = table.groupBy(*feature_cols).agg(F.count("*").cast("double").alias("weight"))
+    points = points.select("weight", array_to_vector(point).alias("features")).persist()
+    few = points.select("features").distinct().limit(k + 1).collect()
+    centers = sorted(row[0].toArray().tolist() for row in few) if len(few) <= k else []
+    # Seeding may leave a group empty when there are few distinct points; other seeds then fill it.
+    for attempt in range(20):
+        if len(centers) >= min(k, len(few)):
+            break
+        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=1e-6, weightCol="weight").fit(points)
+        held = nearest(vector_to_array("features"), ordered_centers(model))["cluster"]
+        used = sorted(row[0] for row in points.select(held).distinct().collect())
+        if len(used) > len(centers):
+            centers = [ordered_centers(model)[i] for i in used]
+    points.unpersist()
+    segment = nearest(point, centers)["cluster"] if centers else F.lit(None).cast("int")
+    return table.withColumn("segment", segment)

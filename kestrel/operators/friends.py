@@ -1,9 +1,8 @@
 """Friend suggestions: accounts that share the most friends with an account.
 
 Everyone who shares friend m with u is two steps away by way of m, so shared friends are
-counted by joining the friendships with themselves on m. An account with very many
-friends is cut into pieces: each of its friendships meets the others in one of them, and
-no task holds more than one piece.
+counted by joining the friendships with themselves on m. Accounts with very many friends
+are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -11,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.pairing import ROWS_PER_PIECE, pairs_by_key
 from kestrel.session import materialize
 
-FRIENDS_PER_PIECE = 2000
 TOP = 10
 
 
@@ -30,7 +29,7 @@ def mutual_edges(edges: DataFrame) -> DataFrame:
 
 
 def suggest_friends(
-    edges: DataFrame, accounts: DataFrame, state_dir: str, top: int = TOP, friends_per_piece: int = FRIENDS_PER_PIECE
+    edges: DataFrame, accounts: DataFrame, state_dir: str, top: int = TOP, friends_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:
     """``account_id, rank, suggested_id, n_common``: per account, the ``top`` accounts it may know.
 
@@ -38,15 +37,10 @@ def suggest_friends(
     that share a friend with it, by falling number of shared friends, then by id.
     ``edges`` holds distinct pairs ``src, dst`` of different accounts.
     """
-    friends = materialize(mutual_edges(edges), f"{state_dir}/friends")
-    pieces = friends.groupBy(F.col("friend_id").alias("via")).agg(F.ceil(F.count("*") / friends_per_piece).cast("int").alias("pieces"))
-    via = materialize(friends.withColumnRenamed("friend_id", "via").join(pieces, "via"), f"{state_dir}/via")
-
+    friends = materialize(mutual_edges(edges), f"{state_dir}/friends").withColumnRenamed("friend_id", "via")
     known = accounts.select(F.col("account_id").alias("suggested_id")).where("suggested_id IS NOT NULL").distinct()
-    some = via.select("via", "account_id", F.pmod(F.xxhash64("account_id"), F.col("pieces")).cast("int").alias("piece"))
-    others = via.withColumnRenamed("account_id", "suggested_id").join(known, "suggested_id", "left_semi")
-    others = others.select("via", "suggested_id", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
-    two_steps = some.join(others, ["via", "piece"]).where("account_id <> suggested_id")
+    others = friends.withColumnRenamed("account_id", "suggested_id").join(known, "suggested_id", "left_semi")
+    two_steps = pairs_by_key(friends, others, "via", friends_per_piece).where("account_id <> suggested_id")
 
     # Accounts that are followed already are dropped by the same grouping that counts.
     follows = edges.select(F.col("src").alias("account_id"), F.col("dst").alias("suggested_id"), F.lit(None).cast("int").alias("shared"))

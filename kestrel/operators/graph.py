@@ -289,7 +289,7 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _rank_step(ys: DataFrame, links: DataFrame, parts: int, damp: float) -> DataFrame:
-    """One power-iteration step on ``account_id, out_deg, y, delta``.
+    """One power-iteration step on ``account_id, out_deg, base, y, delta``.
 
     One partitioning of the current table serves both the outgoing shares
     (joined to the edges on src) and the update (joined to the incoming sums
@@ -304,9 +304,9 @@ def _rank_step(ys: DataFrame, links: DataFrame, parts: int, damp: float) -> Data
         .groupBy(F.col("dst").alias("account_id"))
         .agg(F.sum("share").alias("inflow"))
     )
-    new_y = F.lit(1.0) + F.lit(damp) * F.coalesce(F.col("inflow"), F.lit(0.0))
+    new_y = F.col("base") + F.lit(damp) * F.coalesce(F.col("inflow"), F.lit(0.0))
     return cur.join(inflow, "account_id", "left").select(
-        "account_id", "out_deg", new_y.alias("y"), (new_y - F.col("y")).alias("delta")
+        "account_id", "out_deg", "base", new_y.alias("y"), (new_y - F.col("y")).alias("delta")
     )
 
 
@@ -317,7 +317,7 @@ def _extrapolate(ys: DataFrame, ratio: float) -> DataFrame:
     ``delta * (ratio + ratio^2 + ...)``; the jump removes most of it at once.
     """
     jump = F.col("delta") * F.lit(ratio / (1.0 - ratio))
-    return ys.select("account_id", "out_deg", (F.col("y") + jump).alias("y"), jump.alias("delta"))
+    return ys.select("account_id", "out_deg", "base", (F.col("y") + jump).alias("y"), jump.alias("delta"))
 
 
 def pagerank(
@@ -330,6 +330,7 @@ def pagerank(
     partitions: int | None = None,
     checkpoint_every: int = 1,
     extrapolate_every: int = 4,
+    sources: DataFrame | None = None,
 ) -> DataFrame:
     """``account_id, rank`` solving ``rank(v) = reset + (1 - reset) * (in(v) + D / N)``.
 
@@ -350,7 +351,9 @@ def pagerank(
 
     The edge table is partitioned by source once and kept; an iteration
     shuffles only the per-vertex table and the partially aggregated
-    contributions. A job restarted with the same ``state_dir`` resumes from
+    contributions. With ``sources`` (``account_id``), both the restarts and the rank of
+    vertices without out-edges go to these vertices alone, and ranks sum to 1; a vertex
+    that no path from them reaches has rank 0. A job restarted with the same ``state_dir`` resumes from
     the last written iteration.
     """
     spark = vertices.sparkSession
@@ -358,9 +361,12 @@ def pagerank(
     out_deg = edges.groupBy(F.col("src").alias("account_id")).agg(
         F.count(F.lit(1)).alias("out_deg")
     )
+    base = vertices.select("account_id", F.lit(1.0).alias("base"))
+    if sources is not None:
+        base = vertices.join(sources.select("account_id", F.lit(1.0).alias("base")).distinct(), "account_id", "left")
     nodes = (
-        vertices.join(out_deg, "account_id", "left")
-        .select("account_id", F.coalesce("out_deg", F.lit(0)).alias("out_deg"))
+        base.join(out_deg, "account_id", "left")
+        .select("account_id", F.coalesce("out_deg", F.lit(0)).alias("out_deg"), F.coalesce("base", F.lit(0.0)).alias("base"))
         .repartition(parts, "account_id")
         .persist()
     )
@@ -368,7 +374,10 @@ def pagerank(
     store = RoundStore(spark, state_dir)
     damp = 1.0 - reset
     watch = (
-        F.max(F.abs(F.col("delta")) / (F.col("y") - F.col("delta"))).alias("change"),
+        # A vertex that is reached for the first time has changed without limit.
+        F.max(F.when(F.col("delta") == 0, 0.0).otherwise(
+            F.coalesce(F.try_divide(F.abs("delta"), F.col("y") - F.col("delta")), F.lit(float("inf")))
+        )).alias("change"),
         F.sum("delta").alias("moved"),
     )
     resumed = store.resume()
@@ -378,7 +387,7 @@ def pagerank(
             ys, _ = store.write(
                 0,
                 nodes.select(
-                    "account_id", "out_deg", F.lit(1.0).alias("y"), F.lit(None).cast("double").alias("delta")
+                    "account_id", "out_deg", "base", F.col("base").alias("y"), F.lit(None).cast("double").alias("delta")
                 ),
             )
             last_change = None
@@ -416,7 +425,7 @@ def pagerank(
         raise RuntimeError(f"ranks still change after {max_iter} steps; raise max_iter and run again with {state_dir}")
     totals = ys.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy")).first()
     n, sy = int(totals["n"]), float(totals["sy"] or 0.0)
-    scale = n / sy if sy else 0.0
+    scale = (n if sources is None else 1.0) / sy if sy else 0.0
     return ys.select("account_id", (F.col("y") * F.lit(scale)).alias("rank"))
 
 

@@ -25,6 +25,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -244,6 +245,21 @@ def fit_gbt_regressor(
     return est.fit(train)
 
 
+def predict_held_out(
+    train: DataFrame, test: DataFrame, label_col: str, feature_cols: list[str], model_dir: str, overwrite: bool = False, **settings
+) -> DataFrame:
+    """``test`` with the ``prediction`` of boosted trees trained on any table of numbers.
+
+    The trees predict ``label_col`` from ``feature_cols`` (numeric, not NULL) and are saved
+    to ``model_dir``; ``settings`` are those of :func:`fit_gbt_regressor`.
+    """
+    refuse_existing(train.sparkSession, model_dir, overwrite)
+    assembler = VectorAssembler(inputCols=feature_cols, outputCol="_features")
+    model = fit_gbt_regressor(assembler.transform(train), features_col="_features", label_col=label_col, **settings)
+    save_model(model, model_dir, overwrite)
+    return model.transform(assembler.transform(test)).drop("_features")
+
+
 # ------------------------------------------------------ per-tree scoring ----
 
 

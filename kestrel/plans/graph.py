@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
+from kestrel.operators.clustering import segment_rows
 from kestrel.operators.friends import suggest_friends
+from kestrel.plans.posts import first_copies
 from kestrel.session import materialize, new_run_dir
 from kestrel.sources.tables import read_table
 
@@ -76,6 +78,36 @@ def pagerank(spark: SparkSession, tables_dir: str, state_dir: str | None = None)
     return G.pagerank(vertices, edges, state_dir or run + "/iterations", reset=0.15)
 
 
+def pagerank_personalized(
+    spark: SparkSession, tables_dir: str, sources: DataFrame | None = None, state_dir: str | None = None, n_sources: int = 20
+) -> DataFrame:
+    """PageRank restarted from ``sources`` (``account_id``): how close every vertex is to them; ranks sum to 1.
+
+    By default the sources are the ``n_sources`` vertices with the most followers.
+    """
+    run = new_run_dir(spark, "pagerank_personalized")
+    vertices, edges = _graph(spark, tables_dir, run)
+    if sources is None:
+        followed = G.degrees(vertices, edges).orderBy(F.desc("in_degree"), "account_id").limit(n_sources)
+        sources = materialize(followed.select("account_id"), run + "/sources")
+    return G.pagerank(vertices, edges, state_dir or run + "/iterations", reset=0.15, tol=1e-6, sources=sources)
+
+
+def account_activity(accounts: DataFrame, links: DataFrame, posts: DataFrame) -> DataFrame:
+    """``account_id, in_degree, out_degree, n_posts`` of every row of ``accounts``; a redelivered post counts once."""
+    degrees = G.degrees(accounts, G.simple_edges(links))
+    written = first_copies(posts.select("post_id", "received_at", "account_id")).groupBy("account_id").agg(F.count("*").alias("n_posts"))
+    counted = accounts.select("account_id").join(degrees, "account_id", "left").join(written, "account_id", "left")
+    return counted.select("account_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("in_degree", "out_degree", "n_posts")])
+
+
+def account_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Accounts in ``k`` segments by followers, accounts followed and posts."""
+    tables = (read_table(spark, tables_dir, name) for name in ("accounts", "links", "posts"))
+    activity = materialize(account_activity(*tables), new_run_dir(spark, "account_segments") + "/activity")
+    return segment_rows(activity, ["in_degree", "out_degree", "n_posts"], k)
+
+
 def top_accounts_by_rank(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The highest-PageRank accounts with their handles and display names."""
     ranks = pagerank(spark, tables_dir)
