@@ -23,27 +23,39 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.tokenizer_files import tokenizer_file
 from kestrel.llm.word_cache import WordCache
-from kestrel.llm.workers import ship_package
 from kestrel.sources.tables import read_table
+from kestrel.workers import ship_package
 
 # The vocabulary's split pattern; each match is encoded on its own.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-MAX_PAIRS = 1_000_000
+MAX_PAIRS = 300_000
 TEXTS_AT_ONCE = 1024
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Token bytes and ranks from lines of a base64 token and its rank."""
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+def bytes_of_tokens(ranks: dict[bytes, int]) -> np.ndarray:
+    """The bytes of each token, by its rank."""
+    table = np.empty(max(ranks.values()) + 1, dtype=object)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
 class ByteBpe:
-    """Encoder and decoder for a table of token bytes to ranks (a rank is the token's id)."""
+    """Encoder for a table of token bytes to ranks (a rank is the token's id)."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        self.token_bytes = np.empty(max(ranks.values()) + 1, dtype=object)
-        for token, rank in ranks.items():
-            self.token_bytes[rank] = token
+        self.token_bytes = bytes_of_tokens(ranks)
         self.merges: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int]] = {}
         self.reachable: dict[bytes, int] = {}
@@ -159,16 +171,12 @@ class ByteBpe:
             out[piece], previous = self.tokens(last), piece
         return out
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(self.token_bytes[ids].tolist())
-
 
 class _Encoder:
     """One per Python worker: the tables, and the ids of words seen so far."""
 
     def __init__(self, rank_file: bytes):
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.bpe = ByteBpe({base64.b64decode(token): int(rank) for token, rank in lines})
+        self.bpe = ByteBpe(read_ranks(rank_file))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.words = WordCache(self.encode_parts)
 
@@ -184,6 +192,11 @@ def _encoder(rank_file: bytes) -> _Encoder:
     return _Encoder(rank_file)
 
 
+@cache
+def _token_bytes(rank_file: bytes) -> np.ndarray:
+    return bytes_of_tokens(read_ranks(rank_file))
+
+
 def encode(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``token_ids array<int>`` instead of its text column.
 
@@ -225,12 +238,12 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     others = [c for c in encoded.columns if c != "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _encoder(ranks.value).bpe
+        tokens = _token_bytes(ranks.value)
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index("token_ids"))
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = lists.slice(at, TEXTS_AT_ONCE)
-                texts = [bpe.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in part]
+                texts = [b"".join(tokens[ids.values.to_numpy()].tolist()) if ids.is_valid else b"" for ids in part]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(at, TEXTS_AT_ONCE).columns, pa.array(texts, pa.binary())], [*others, "decoded"]
                 )

@@ -34,14 +34,16 @@ from tokenizers import Tokenizer
 
 from kestrel.llm.tokenizer_files import tokenizer_file
 from kestrel.llm.word_cache import WordCache
-from kestrel.llm.workers import ship_package
 from kestrel.session import materialize, new_run_dir
 from kestrel.sources.tables import read_table
+from kestrel.workers import ship_package
 
 SKIPPABLE = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 TEXTS_AT_ONCE = 1024
+WORDS_AT_ONCE = 4096
+WORDS_KEPT = 600_000
 
 _FOOTER = struct.Struct("<IBI")  # frames, descriptor, magic number
 _FRAME_HEADER = struct.Struct("<II")  # magic number, size
@@ -111,11 +113,26 @@ def _words(tokenizer_json: str) -> WordCache:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode_parts(parts: list[str]) -> Iterator[bytes]:
-        for encoding in tokenizer.encode_batch_fast(parts, add_special_tokens=False):
+    def encode_each(texts: list[str]) -> Iterator[bytes]:
+        for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array("I", encoding.ids).tobytes()
 
-    return WordCache(encode_parts)
+    space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][0]
+    opens_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith(space)]] = True
+
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        """In a row of words without inner spaces, every token that begins with a space opens a word."""
+        for lo in range(0, len(words), WORDS_AT_ONCE):
+            some = words[lo : lo + WORDS_AT_ONCE]
+            if any(" " in word for word in some):
+                yield from encode_each([" " + word for word in some])
+                continue
+            (row,) = encode_each([" " + " ".join(some)])
+            starts = 4 * np.flatnonzero(opens_word[np.frombuffer(row, dtype="<u4")])
+            yield from map(row.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(row)]))
+
+    return WordCache(encode_each, encode_words, WORDS_KEPT)
 
 
 def write_token_files(

@@ -17,22 +17,32 @@ _FIRST = itemgetter(0)
 
 
 class WordCache:
-    """Encodes texts with ``encode_parts``, which maps strings to ids as little-endian uint32 bytes.
+    """Encodes texts, remembering about ``max_words`` of their words.
 
-    At most ``max_words`` parts are remembered; a full cache starts afresh, so
-    memory stays bounded and results never change.
+    ``encode_each`` maps strings to ids as little-endian uint32 bytes; ``encode_words`` does
+    so for words that each follow a space, and includes it. Words live in two generations.
+    When the younger one holds half of ``max_words``, the older one is dropped; a word that
+    is used again moves up. So common words stay, however many rare ones pass, and results
+    never depend on what is remembered.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], max_words: int = 300_000):
-        self.encode_parts = encode_parts
+    def __init__(
+        self,
+        encode_each: Callable[[list[str]], Iterable[bytes]],
+        encode_words: Callable[[list[str]], Iterable[bytes]] | None = None,
+        max_words: int = 300_000,
+    ):
+        self.encode_each = encode_each
+        self.encode_words = encode_words or (lambda words: encode_each([" " + word for word in words]))
         self.max_words = max_words
-        self.ids: dict[str, bytes] = {}
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; NULL and empty texts have none."""
-        if len(self.ids) > self.max_words:
-            self.ids = {}
-        known, tails, heads, new = self.ids, [], [], set()
+        if len(self.young) > self.max_words // 2:
+            self.young, self.old = {}, self.young
+        known, tails, heads, new = self.young, [], [], set()
         for text in texts:
             head, *words = (text or "").split(" ")
             missing = set(words).difference(known)
@@ -42,7 +52,9 @@ class WordCache:
             new |= missing
             heads.append(head)
             tails.append(words)
-        order = list(new)
-        known.update(zip(order, self.encode_parts([" " + word for word in order])))
+        again = new.intersection(self.old)
+        known.update(zip(again, map(self.old.__getitem__, again)))
+        order = list(new.difference(again))
+        known.update(zip(order, self.encode_words(order)))
         get = known.__getitem__
-        return [head + b"".join(map(get, words)) for head, words in zip(self.encode_parts(heads), tails)]
+        return [head + b"".join(map(get, words)) for head, words in zip(self.encode_each(heads), tails)]
