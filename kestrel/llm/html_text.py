@@ -12,7 +12,9 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +57,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_OPEN_COMMENT = re.compile(r"<[!?]")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -76,12 +79,56 @@ class Node:
         )
 
 
+class _OpenElements:
+    """The elements that are open, outermost first, and where those of each tag stand.
+
+    Looking an element up takes no walk over the open ones, so pages take linear time
+    however deep they nest.
+    """
+
+    def __init__(self, root: Node):
+        self.stack = [root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def add(self, node: Node) -> None:
+        self.places[node.tag].append(len(self.stack))
+        self.stack.append(node)
+
+    def end_from(self, place: int) -> None:
+        for node in reversed(self.stack[place:]):
+            self.places[node.tag].pop()
+        del self.stack[place:]
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost element of these tags; 0, the root's, if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def imply(self, closed: set[str], barriers: set[str] | frozenset[str]) -> None:
+        """End the outermost element of a tag in ``closed`` that no barrier shields."""
+        barrier, found = self.last(barriers - closed), []
+        for tag in closed:
+            places = self.places[tag]
+            found += places[bisect_right(places, barrier) :][:1]
+        if found:
+            self.end_from(min(found))
+
+    def close(self, tag: str) -> None:
+        """End the innermost element of this tag, unless it lies outside the current cell or table."""
+        place = self.last([tag])
+        if place and (tag in ("table", "tr", "tbody", "thead", "tfoot", "body") or self.last(SCOPES) <= place):
+            self.end_from(place)
+
+
 def parse(page: str) -> Node:
     """The tree of a page; never fails, whatever the markup."""
     root = Node("html", {})
-    stack = [root]
-    at = 0
+    elements = _OpenElements(root)
+    stack = elements.stack
+    at, last_tag = 0, page.rfind(">")
     while at < len(page):
+        if at > last_tag:  # only text can follow, up to an open comment
+            stack[-1].children.append(html.unescape(_OPEN_COMMENT.split(page[at:], maxsplit=1)[0]))
+            break
         token = _TOKEN.match(page, at)
         at = token.end()
         name = token[2]
@@ -91,14 +138,14 @@ def parse(page: str) -> Node:
             continue
         tag = name.lower()
         if token[1]:
-            _close(stack, tag)
+            elements.close(tag)
             continue
         if tag == "html":
             continue
         if tag in CLOSES_PARAGRAPH:
-            _imply(stack, {"p"}, SCOPES)
+            elements.imply({"p"}, SCOPES)
         if tag in IMPLIED_ENDS:
-            _imply(stack, *IMPLIED_ENDS[tag])
+            elements.imply(*IMPLIED_ENDS[tag])
         attributes = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(token[3])} if token[3] else {}
         node = Node(tag, attributes)
         stack[-1].children.append(node)
@@ -108,30 +155,10 @@ def parse(page: str) -> Node:
             node.children.append(html.unescape(text) if tag in ("textarea", "title") else text)
             at = end.end() if end else len(page)
         elif tag not in VOID:
-            stack.append(node)
+            elements.add(node)
     return root
 
 
-def _imply(stack: list[Node], closed: set[str], barriers: set[str] | frozenset[str]) -> None:
-    """End the outermost open element of a kind in ``closed`` that no barrier shields."""
-    cut = len(stack)
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag in closed:
-            cut = i
-        elif stack[i].tag in barriers:
-            break
-    del stack[cut:]
-
-
-def _close(stack: list[Node], tag: str) -> None:
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag == tag:
-            del stack[i:]
-            return
-        if stack[i].tag in SCOPES and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body"):
-            return
-
-
 class _Lines:
     """Text laid out so far. Runs of white space are one space; blocks begin new lines."""
 
@@ -252,9 +279,16 @@ def _width(text: str) -> int:
     return sum(0 if unicodedata.combining(c) else 2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in text)
 
 
+def _span(cell: Node, attribute: str, most: int) -> int:
+    """Number of columns or rows of a cell."""
+    value = cell.attributes.get(attribute, "1")
+    return max(1, min(int(value), most)) if re.fullmatch(r"\d{1,5}", value) else 1
+
+
 def _table(node: Node, tables: int) -> list[str]:
     """Lines of a table: cells side by side, every column as wide as its widest cell."""
     rows, before, todo = [], [], list(reversed(node.children))
+    covered: list[int] = []  # by column, how many of the next rows a cell from above reaches into
     while todo:
         item = todo.pop()
         if isinstance(item, str):
@@ -271,11 +305,16 @@ def _table(node: Node, tables: int) -> list[str]:
                 before += _render(holder, tables)
             row = []
             for cell in cells:
-                span = cell.attributes.get("colspan", "1")
+                while len(row) < len(covered) and covered[len(row)]:
+                    row.append([""])
                 inner = Node("div", {})
                 inner.children = cell.children
                 row.append([line for line in _render(inner, tables) if line] or [""])
-                row += [[""]] * (min(int(span), 100) - 1 if re.fullmatch(r"\d{1,4}", span) else 0)
+                row += [[""]] * (_span(cell, "colspan", 100) - 1)
+                covered += [0] * (len(row) - len(covered))
+                columns = slice(len(row) - _span(cell, "colspan", 100), len(row))
+                covered[columns] = [_span(cell, "rowspan", 10_000)] * len(row[columns])
+            covered = [max(0, rest - 1) for rest in covered]
             if row:
                 rows.append(row)
         elif item.tag in ("thead", "tbody", "tfoot", "colgroup"):
