@@ -54,7 +54,7 @@ _CLASS[0x80:0xC0] = 29 + np.arange(64) % 32 % 3
 _IS_LETTER = _CLASS < 26
 _IS_LETTER[0xC3:0xF0] = True
 _IS_LETTER[0xE2] = False
-ENTRIES_AT_ONCE = 100_000
+ENTRIES_AT_ONCE = 1 << 16
 N_SEQUENCES = 32**LENGTH
 _STEPS = [(a, b, c) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
 
@@ -167,7 +167,7 @@ class _Strings:
         for sequence, weight, cut_off in _sequences(np.frombuffer(b"".join(passages), dtype=np.uint8), offsets):
             whole = np.ones(len(owner), dtype=bool)
             whole[cut_off] = False
-            parts.append((owner[whole], sequence[whole], np.full(whole.sum(), weight)))
+            parts.append((owner[whole], sequence[whole], np.full(whole.sum(), weight, dtype=np.float32)))
         return cls(*map(np.concatenate, zip(*parts)), len(passages))
 
     def pick(self, chosen: np.ndarray) -> _Strings:
@@ -280,13 +280,24 @@ def _logistic(score: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_docs: int = SAMPLE_DOCS, max_chars: int = SAMPLE_CHARS) -> ToxicityModel:
     """Fit on a bounded sample of the rows of ``labels`` (``doc_id, toxic``) that ``usable`` admits.
 
-    At most ``max_docs`` texts of ``max_chars`` characters reach Spark's driver. Rows
-    without a label of 0 or 1 are not used.
+    At most ``max_docs`` texts of ``max_chars`` characters are used, in one task; only the
+    model reaches Spark's driver. Rows without a label of 0 or 1 are not used.
     """
+    ship_package(docs.sparkSession)
     usable = F.lit(True) if usable is None else usable
     sample = labelled_sample(docs, labels, usable, "toxic", max_docs, max_chars)
-    sample = sample.select("doc_id", "text", "label").toArrow().sort_by("doc_id")
-    return train(sample["text"], sample["label"].to_numpy() == 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if parts:
+            rows = pa.Table.from_batches(parts).sort_by("doc_id")
+            model = train(rows["text"], rows["label"].to_numpy() == 1)
+            yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "slope": model.slope, "offset": model.offset}])
+
+    fitted = sample.select("doc_id", "text", "label").repartition(1).mapInArrow(run, "weights binary, slope double, offset double").first()
+    if fitted is None:
+        return ToxicityModel(np.zeros(N_SEQUENCES, dtype=np.float32), 0.0, -30.0)
+    return ToxicityModel(np.frombuffer(fitted["weights"], dtype=np.float32), fitted["slope"], fitted["offset"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
