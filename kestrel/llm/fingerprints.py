@@ -9,6 +9,8 @@ The anchors' positions tell where two texts match.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ from kestrel.sources.tables import read_table
 RUN = 8  # words per run
 PAIRS = RUN - 1  # neighbouring pairs in a run
 PIECE = r"[^\x00-\x20]{1,16}"
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 1_000
+MOST_RANGES = 50_000  # larger tables have larger ranges, so that the list of ranges stays small
+ROWS_PER_TASK = 8_000
 
 
 def add_anchors(docs: DataFrame, text_col: str, prefix: str = "") -> DataFrame:
@@ -64,11 +68,12 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     The highest id is followed by the lowest. Documents are dealt into ranges of ids of
     about equal row counts; each range also gets a copy of the first document of the
-    following range, so texts are shuffled once and no task sees more than a range.
+    following range, so texts are shuffled once. The number of tasks follows the number of
+    rows, and each gets several small ranges, which levels their load.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     n = docs.count()
-    parts = max(1, round(n / ROWS_PER_RANGE))
+    parts = min(max(1, round(n / ROWS_PER_RANGE)), MOST_RANGES)
     cuts = docs.select(F.col("id").cast("double").alias("id")).approxQuantile("id", [i / parts for i in range(1, parts)], 0.2 / parts) if n and parts > 1 else []
     edges = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     ranges = Bucketizer(splits=edges, inputCol="_place", outputCol="range")
@@ -86,6 +91,7 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         placed(docs).join(F.broadcast(first), "id", "left")
         .withColumn("to", F.explode(F.when(F.col("copy_to").isNull(), F.array(own)).otherwise(F.array(own, copy))))
         .select("id", "text", "to.*")
+        .repartition(min(parts, ceil(n / ROWS_PER_TASK) or 1), "range")
     )
     in_range = Window.partitionBy("range").orderBy("copy", "id", "text")
     return dealt.withColumn("next_text", F.lead("text").over(in_range)).where("copy = 0").drop("copy")
