@@ -8,7 +8,10 @@ rule of MLlib's streaming k-means,
     weight' = weight * decay + m,   centre' = (centre * weight * decay + sum) / weight',
 
 where ``m`` and ``sum`` are the count and the sum of the slice's points nearest
-to the centre and ``decay = 0.5 ** (slice / half_life)``. Batch k-means seeds the
+to the centre and ``decay = 0.5 ** (elapsed / half_life)``, with the time since the last
+slice that had points. A slice that arrives in several batches counts as one: its points
+are compared with the centres as they were when it began, and old points fade once. Points
+of an earlier slice that arrive late count with the current one. Batch k-means seeds the
 centres as soon as k training points have arrived; the points of earlier slices wait
 in the written state and count with the slice in which that happens. A slice's counts and sums are one grouped
 aggregate over that slice's points; the centres themselves are k rows.
@@ -36,6 +39,8 @@ from kestrel.sources.points import classify_points
 from kestrel.sources.tables import read_table_stream
 
 CENTER_SCHEMA = "cluster int, center array<double>, weight double, as_of timestamp"
+# Also kept between batches: each centre as it was when the current slice began.
+STATE_SCHEMA = CENTER_SCHEMA + ", start_center array<double>"
 PREDICTION_SCHEMA = "line_id bigint, label double, cluster int, arrived_at timestamp"
 
 
@@ -51,7 +56,7 @@ def latest_centers(spark: SparkSession, state: str) -> DataFrame | None:
     versions = _committed(spark, state + "/centers", "batch=")
     if not versions:
         return None
-    return spark.read.parquet(f"{state}/centers/batch={versions[-1]}")
+    return spark.read.parquet(f"{state}/centers/batch={versions[-1]}").drop("start_center")
 
 
 class StreamingKMeansState:
@@ -61,21 +66,24 @@ class StreamingKMeansState:
         self.state = state
         self.k = k
         self.slice_seconds = slice_seconds
-        self.decay = 0.5 ** (slice_seconds / half_life_seconds)
+        self.half_life_seconds = half_life_seconds
         self.seed = seed
 
     def _load(self, spark: SparkSession, before: int):
         versions = [v for v in _committed(spark, self.state + "/centers", "batch=") if v < before]
         if not versions:
-            return None, None
-        rows = spark.read.parquet(f"{self.state}/centers/batch={versions[-1]}").orderBy("cluster").collect()
-        return [list(r["center"]) for r in rows], [float(r["weight"]) for r in rows]
+            return None, None, None, None
+        kept = spark.read.schema(STATE_SCHEMA).parquet(f"{self.state}/centers/batch={versions[-1]}")
+        rows = kept.withColumn("end", F.unix_seconds("as_of")).orderBy("cluster").collect()
+        centers = [list(r["center"]) for r in rows]
+        starts = [list(r["start_center"] or r["center"]) for r in rows]
+        return centers, starts, [float(r["weight"]) for r in rows], rows[0]["end"]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if path_exists(spark, f"{self.state}/centers/batch={batch_id}/_SUCCESS"):
             return
-        centers, weights = self._load(spark, batch_id)
+        centers, starts, weights, end = self._load(spark, batch_id)
         if centers is None:
             waiting = [v for v in _committed(spark, self.state + "/waiting", "batch=") if v < batch_id]
             if waiting:
@@ -90,26 +98,33 @@ class StreamingKMeansState:
             if not counts:
                 return
             slices = [r["slice"] for r in counts]
-            points = sliced
+            open_slice = None if centers is None else end - self.slice_seconds
             if centers is None:
                 so_far = accumulate(r["n"] for r in counts)
                 slices = [s for s, n in zip(slices, so_far) if n >= self.k]
                 if slices:
-                    points = sliced.withColumn("slice", F.greatest("slice", F.lit(slices[0])))
+                    open_slice = slices[0]
                 else:
                     sliced.drop("slice").write.mode("overwrite").parquet(f"{self.state}/waiting/batch={batch_id}")
+            points = sliced
+            if open_slice is not None:
+                points = sliced.withColumn("slice", F.greatest("slice", F.lit(open_slice)))
+                slices = sorted({max(s, open_slice) for s in slices})
             per_slice = []
-            as_of = None
             for s in slices:
                 part = points.where(F.col("slice") == s)
                 train = part.where(F.col("kind") == "train")
                 if centers is None:
                     seed_rows = train.select(array_to_vector("x").alias("features"))
                     centers = ordered_centers(fit_kmeans(seed_rows, self.k, seed=self.seed))
-                    weights = [0.0] * len(centers)
-                per_slice.append((s, [list(c) for c in centers]))
+                    starts, weights = centers, [0.0] * len(centers)
+                elif s + self.slice_seconds > end:
+                    decay = 0.5 ** ((s + self.slice_seconds - end) / self.half_life_seconds)
+                    starts, weights = centers, [w * decay for w in weights]
+                end = s + self.slice_seconds
+                per_slice.append((s, starts))
                 stats = (
-                    train.select(nearest(F.col("x"), centers)["cluster"].alias("c"), "x")
+                    train.select(nearest(F.col("x"), starts)["cluster"].alias("c"), "x")
                     .groupBy("c")
                     .agg(
                         F.count(F.lit(1)).alias("m"),
@@ -120,19 +135,17 @@ class StreamingKMeansState:
                 by_cluster = {r["c"]: r for r in stats}
                 new_centers, new_weights = [], []
                 for i, (c, w) in enumerate(zip(centers, weights)):
-                    kept = w * self.decay
                     r = by_cluster.get(i)
                     if r is None or r["m"] == 0:
                         new_centers.append(c)
-                        new_weights.append(kept)
+                        new_weights.append(w)
                         continue
-                    total = kept + r["m"]
+                    total = w + r["m"]
                     new_centers.append(
-                        [(c[j] * kept + r[f"s{j}"]) / total for j in range(len(c))]
+                        [(c[j] * w + r[f"s{j}"]) / total for j in range(len(c))]
                     )
                     new_weights.append(total)
                 centers, weights = new_centers, new_weights
-                as_of = datetime.fromtimestamp(s + self.slice_seconds, tz=timezone.utc)
             tests = points.where(F.col("kind") == "test")
             if per_slice:
                 assign = None
@@ -146,9 +159,10 @@ class StreamingKMeansState:
                 preds = spark.createDataFrame([], PREDICTION_SCHEMA)
             preds.write.mode("overwrite").parquet(f"{self.state}/predictions/batch={batch_id}")
             if centers is not None:
+                as_of = datetime.fromtimestamp(end, tz=timezone.utc)
                 spark.createDataFrame(
-                    [(i, c, w, as_of) for i, (c, w) in enumerate(zip(centers, weights))],
-                    CENTER_SCHEMA,
+                    [(i, c, w, as_of, b) for i, (c, w, b) in enumerate(zip(centers, weights, starts))],
+                    STATE_SCHEMA,
                 ).coalesce(1).write.mode("overwrite").parquet(f"{self.state}/centers/batch={batch_id}")
         finally:
             sliced.unpersist()
