@@ -131,6 +131,22 @@ class RoundStore:
             return None
         return done[-1], self.spark.read.parquet(self.path(done[-1]))
 
+    def claim(self, *inputs: tuple[DataFrame, list[str]]) -> None:
+        """Tie the folder to the rows of ``inputs``; fail if it holds rounds of other rows.
+
+        Each input is a table and the columns that matter. Kept are their row counts and
+        the XOR of their row hashes, in any row order.
+        """
+        seen = [
+            str(tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*columns))).first())) for df, columns in inputs
+        ]
+        path = f"{self.state_dir}/input"
+        if path_exists(self.spark, path + "/_SUCCESS"):
+            if [r["rows"] for r in self.spark.read.parquet(path).orderBy("i").collect()] != seen:
+                raise ValueError(f"{self.state_dir} holds rounds for other input; use a new folder")
+        elif not self.finished():
+            self.spark.createDataFrame(list(enumerate(seen)), "i int, rows string").coalesce(1).write.mode("overwrite").parquet(path)
+
     def write(self, i: int, df: DataFrame, *observed) -> tuple[DataFrame, dict]:
         """Write round ``i``; aggregates in ``observed`` are computed by the same job."""
         obs = Observation(f"round{i}")
@@ -189,18 +205,22 @@ def connected_components(
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014)
     turn every component into a star around its smallest vertex in
     O(log^2 n) rounds. Each round's edge table is written to ``state_dir``;
-    a job restarted with the same folder resumes from the last finished round.
+    a job restarted with the same folder resumes from the last finished round, and fails
+    if the links have changed since.
     """
     spark = vertices.sparkSession
     store = RoundStore(spark, state_dir)
     resumed = store.resume()
+    start = edges.select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
+    ).where(F.col("hi") != F.col("lo")).distinct()
     if resumed is None:
-        start = edges.select(
-            F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
-        ).where(F.col("hi") != F.col("lo")).distinct()
         current, fp = store.write(0, start, *_fingerprint_columns())
         first = 1
     else:
+        # Round 0 holds the links that the earlier run began with.
+        if start.agg(*_fingerprint_columns()).first() != spark.read.parquet(store.path(0)).agg(*_fingerprint_columns()).first():
+            raise ValueError(f"{state_dir} holds rounds for other links; use a new folder")
         first, current = resumed[0] + 1, resumed[1]
         fp = current.agg(*_fingerprint_columns()).first().asDict()
     for i in range(first, first + max_rounds):
@@ -354,7 +374,7 @@ def pagerank(
     contributions. With ``sources`` (``account_id``), both the restarts and the rank of
     vertices without out-edges go to these vertices alone, and ranks sum to 1; a vertex
     that no path from them reaches has rank 0. A job restarted with the same ``state_dir`` resumes from
-    the last written iteration.
+    the last written iteration, and fails if the vertices, edges or sources have changed since.
     """
     spark = vertices.sparkSession
     parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
@@ -380,8 +400,9 @@ def pagerank(
         )).alias("change"),
         F.sum("delta").alias("moved"),
     )
-    resumed = store.resume()
     try:
+        store.claim((nodes, ["account_id", "base"]), (links, ["src", "dst"]))
+        resumed = store.resume()
         if resumed is None:
             it = 0
             ys, _ = store.write(
