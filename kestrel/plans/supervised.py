@@ -85,6 +85,8 @@ def run_tree_classification(
     overwrite: bool = False,
 ) -> TreeRun:
     """Fit a Gini tree, save it, write its node table, score test rows with the reloaded model."""
+    if model_path:
+        refuse_existing(spark, model_path, overwrite)
     prep = prepare_dataset(spark, tables_dir, dataset, f"tree_classification_{dataset}")
     model = fit_tree_classifier(
         prep.train, num_classes=num_classes, max_depth=max_depth, max_bins=max_bins
@@ -100,9 +102,15 @@ def run_tree_classification(
     return TreeRun(prep, loaded, model_path, nodes, scored)
 
 
-def tree_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test error of a depth-5 Gini tree on the binary quality data."""
-    run = run_tree_classification(spark, tables_dir)
+def tree_classification(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Test error of a depth-5 Gini tree on the binary quality data.
+
+    The tree is saved to ``model_dir``, by default a new folder; an existing folder is
+    refused unless ``overwrite`` is set.
+    """
+    run = run_tree_classification(spark, tables_dir, model_path=model_dir, overwrite=overwrite)
     return metrics.classification_error(run.scored_test)
 
 
@@ -251,6 +259,8 @@ def run_forest_classification(
     overwrite: bool = False,
 ) -> ForestRun:
     """Fit a 3-tree forest, save it with hard voting, write nodes, reload."""
+    if model_path:
+        refuse_existing(spark, model_path, overwrite)
     prep = prepare_dataset(spark, tables_dir, dataset, f"forest_classification_{dataset}")
     forest = fit_forest_classifier(
         prep.train, num_classes=num_classes, num_trees=3, max_depth=5, max_bins=32, seed=12345
@@ -275,9 +285,15 @@ def run_forest_classification(
     return ForestRun(prep, loaded, model_path, nodes)
 
 
-def forest_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test error of a 3-tree hard-voting forest on the binary quality data."""
-    run = run_forest_classification(spark, tables_dir)
+def forest_classification(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Test error of a 3-tree hard-voting forest on the binary quality data.
+
+    The forest is saved to ``model_dir``, by default a new folder; an existing folder is
+    refused unless ``overwrite`` is set.
+    """
+    run = run_forest_classification(spark, tables_dir, model_path=model_dir, overwrite=overwrite)
     scored = run.model.transform(run.prepared.test)
     return metrics.classification_error(scored)
 
