@@ -77,7 +77,7 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     cuts = docs.select(F.col("id").cast("double").alias("id")).approxQuantile("id", [i / parts for i in range(1, parts)], 0.2 / parts) if n and parts > 1 else []
     edges = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     ranges = Bucketizer(splits=edges, inputCol="_place", outputCol="range")
-    placed = lambda df: ranges.transform(df.withColumn("_place", F.col("id").cast("double"))).drop("_place")
+    placed = lambda df: ranges.transform(df.withColumn("_place", F.col("id").cast("double"))).drop("_place").withColumn("range", F.col("range").cast("int"))
 
     # One row per range: its first document, and the range before it, which needs a copy.
     first = placed(docs.select("id")).groupBy("range").agg(F.min("id").alias("id"))
