@@ -20,9 +20,9 @@ from kestrel.sources.tables import read_table
 RUN = 8  # words per run
 PAIRS = RUN - 1  # neighbouring pairs in a run
 PIECE = r"[^\x00-\x20]{1,16}"
-ROWS_PER_RANGE = 1_000
+ROWS_PER_RANGE = 500
 MOST_RANGES = 50_000  # larger tables have larger ranges, so that the list of ranges stays small
-ROWS_PER_TASK = 8_000
+ROWS_PER_TASK = 2_000
 
 
 def add_anchors(docs: DataFrame, text_col: str, prefix: str = "") -> DataFrame:
