@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import to_array
+from kestrel.session import new_run_dir
 
 REG = 0.01
 MAX_EXCESS = 0.001  # share of the minimum
@@ -50,12 +51,17 @@ def fit_logistic(train: DataFrame, reg: float = REG, max_excess: float = MAX_EXC
     """The logistic model of ``train`` (``features``, ``label`` 0 or 1), at most ``max_excess`` above the minimum.
 
     Features are taken as they are and the intercept is free. Fails if a class is missing.
+    The model comes as read back from a new folder: one fresh from the fit refers to the
+    session, which Spark cannot send to tasks once a job in it has observed a table.
     """
     classes = {row["label"] for row in train.select("label").distinct().limit(3).collect()}
     if classes != {0.0, 1.0}:
         raise ValueError(f"labels must be 0 and 1, and both must occur; found {sorted(classes)}")
     for tolerance in (1e-7, 1e-10, 1e-13):
         model = LogisticRegression(regParam=reg, elasticNetParam=0.0, standardization=False, maxIter=2000, tol=tolerance).fit(train)
+        folder = new_run_dir(train.sparkSession, "logistic_fit")
+        model.write().save(folder)
+        model = LogisticRegressionModel.load(folder)
         value, bound = objective_bounds(model, train, reg)
         if value - bound <= max_excess * bound:
             return model

@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kestrel.operators.logistic import fit_logistic, objective_bounds
@@ -42,6 +43,13 @@ def test_logistic_fit_is_close_to_the_minimum(spark):
         fit_logistic(rows.where("label = 1"))
 
 
+def test_logistic_fit_after_an_observed_job(spark):
+    spark.range(3).observe(Observation("seen"), F.count("*").alias("n")).collect()
+    rows = frame(spark, np.array([[0.0], [1.0], [2.0], [3.0]]), np.array([0.0, 1.0, 0.0, 1.0]))
+    model = fit_logistic(rows)
+    assert model.transform(rows).where("prediction = label").count() >= 2
+
+
 def test_cutoffs_count_pairs(spark, scratch):
     rng = np.random.default_rng(2)
     score, label = rng.integers(0, 12, 200) / 12, rng.integers(0, 2, 200)
