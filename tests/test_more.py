@@ -121,3 +121,19 @@ def test_kmeans_centres_are_means_of_their_points(spark):
         mine = [r["x"] for r in assigned if r["c"] == i]
         mean = [sum(v[j] for v in mine) / len(mine) for j in range(2)]
         assert mean == pytest.approx(c, rel=1e-3)
+
+
+def _dose_tables(spark, folder):
+    # Invented lines; some have a second feature, which the curve does not use.
+    lines = [f"{y} 1:{x}" + (" 2:7" if i % 3 == 0 else "") for i, (x, y) in enumerate((x / 10, x % 4 + x) for x in range(40))]
+    rows = [(i, "dose/a.txt", i + 1, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string").write.parquet(folder + "/svm_lines.parquet")
+    return folder
+
+
+def test_dose_curve_uses_the_first_feature_alone(spark, scratch):
+    from kestrel.plans.supervised import isotonic_regression
+
+    rows = isotonic_regression(spark, _dose_tables(spark, scratch + "/t")).orderBy("feature").collect()
+    fitted = [r["fitted"] for r in rows]
+    assert len(rows) > 10 and fitted == sorted(fitted) and {r["n_rows"] for r in rows} == {1}
