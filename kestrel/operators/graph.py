@@ -16,11 +16,12 @@ a hot key's edge partition without duplicating more than one row.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import list_dir, path_exists
+from kestrel.session import list_dir, materialize, path_exists
 
 # ------------------------------------------------------------ the graph ----
 
@@ -307,6 +308,8 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- PageRank ----
 
+LINKS_PER_PART = 2_000_000
+
 
 def _rank_step(ys: DataFrame, links: DataFrame, parts: int, damp: float) -> DataFrame:
     """One power-iteration step on ``account_id, out_deg, base, y, delta``.
@@ -376,21 +379,26 @@ def pagerank(
     that no path from them reaches has rank 0. A job restarted with the same ``state_dir`` resumes from
     the last written iteration, and fails if the vertices, edges or sources have changed since.
     """
-    spark = vertices.sparkSession
-    parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
     out_deg = edges.groupBy(F.col("src").alias("account_id")).agg(
         F.count(F.lit(1)).alias("out_deg")
     )
     base = vertices.select("account_id", F.lit(1.0).alias("base"))
     if sources is not None:
         base = vertices.join(sources.select("account_id", F.lit(1.0).alias("base")).distinct(), "account_id", "left")
-    nodes = (
-        base.join(out_deg, "account_id", "left")
-        .select("account_id", F.coalesce("out_deg", F.lit(0)).alias("out_deg"), F.coalesce("base", F.lit(0.0)).alias("base"))
-        .repartition(parts, "account_id")
-        .persist()
+    nodes = base.join(out_deg, "account_id", "left").select(
+        "account_id", F.coalesce("out_deg", F.lit(0)).alias("out_deg"), F.coalesce("base", F.lit(0.0)).alias("base")
     )
-    links = edges.select("src", "dst").repartition(parts, "src").persist()
+    graph_dir = f"{state_dir.rstrip('/')}/graph-{uuid.uuid4().hex[:10]}"
+    nodes = materialize(nodes, graph_dir + "/nodes")
+    links = materialize(edges.select("src", "dst"), graph_dir + "/links")
+    parts = partitions or max(vertices.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_PER_PART, 1)
+    # All joins and sums of a step use the partitions of the kept links, which so never
+    # move again, and no table of vertices is gathered on the driver.
+    spark = vertices.sparkSession.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    nodes = spark.read.schema(nodes.schema).parquet(graph_dir + "/nodes")
+    links = spark.read.schema(links.schema).parquet(graph_dir + "/links").repartition(parts, "src").persist()
     store = RoundStore(spark, state_dir)
     damp = 1.0 - reset
     watch = (
@@ -441,13 +449,13 @@ def pagerank(
                     moved, since_jump = [], 0
     finally:
         links.unpersist()
-        nodes.unpersist()
     if last_change is not None and last_change > tol:
         raise RuntimeError(f"ranks still change after {max_iter} steps; raise max_iter and run again with {state_dir}")
     totals = ys.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy")).first()
     n, sy = int(totals["n"]), float(totals["sy"] or 0.0)
     scale = (n if sources is None else 1.0) / sy if sy else 0.0
-    return ys.select("account_id", (F.col("y") * F.lit(scale)).alias("rank"))
+    ranked = vertices.sparkSession.read.schema(ys.schema).parquet(store.path(it))
+    return ranked.select("account_id", (F.col("y") * F.lit(scale)).alias("rank"))
 
 
 # ----------------------------------------------- power iteration clustering ----
