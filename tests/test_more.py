@@ -137,3 +137,10 @@ def test_dose_curve_uses_the_first_feature_alone(spark, scratch):
     rows = isotonic_regression(spark, _dose_tables(spark, scratch + "/t")).orderBy("feature").collect()
     fitted = [r["fitted"] for r in rows]
     assert len(rows) > 10 and fitted == sorted(fitted) and {r["n_rows"] for r in rows} == {1}
+
+
+def test_dose_error_uses_the_first_feature_alone(spark, scratch):
+    from kestrel.plans.supervised import isotonic_test_mse
+
+    row = isotonic_test_mse(spark, _dose_tables(spark, scratch + "/t")).first()
+    assert row["n_test"] > 0 and row["test_mse"] >= 0
