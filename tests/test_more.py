@@ -144,3 +144,10 @@ def test_dose_error_uses_the_first_feature_alone(spark, scratch):
 
     row = isotonic_test_mse(spark, _dose_tables(spark, scratch + "/t")).first()
     assert row["n_test"] > 0 and row["test_mse"] >= 0
+
+
+def test_words_are_counted_within_each_post(spark):
+    from kestrel.plans.topics import word_counts
+
+    posts = spark.createDataFrame([(1, ["a", "b", "b", "b", "c"]), (2, []), (3, ["b"])], "post_id long, words array<string>")
+    assert {tuple(r) for r in word_counts(posts).collect()} == {(1, "a", 1), (1, "b", 3), (1, "c", 1), (3, "b", 1)}
