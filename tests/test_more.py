@@ -151,3 +151,13 @@ def test_words_are_counted_within_each_post(spark):
 
     posts = spark.createDataFrame([(1, ["a", "b", "b", "b", "c"]), (2, []), (3, ["b"])], "post_id long, words array<string>")
     assert {tuple(r) for r in word_counts(posts).collect()} == {(1, "a", 1), (1, "b", 3), (1, "c", 1), (3, "b", 1)}
+
+
+def test_rows_of_a_common_key_are_dealt_to_many_tasks(spark):
+    from kestrel.operators.pairing import join_one
+
+    left = spark.range(4000).selectExpr("id", "IF(id % 2 = 0, 7, id) AS k")
+    right = left.groupBy("k").agg(F.count("*").alias("n")).where("k <> 9")
+    joined = join_one(left, right, "k", "n", 4000)
+    assert joined.where("k = 7").select(F.sum("n"), F.count("*")).first() == (2001 * 2001, 2001)
+    assert joined.where("n IS NULL").select("k").collect() == [(9,)]
