@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
 
@@ -109,3 +110,10 @@ def test_pagerank_solves_the_equations(spark, scratch):
     for v in ids:
         assert got[v] == pytest.approx(exact[pos[v]], rel=1e-3)
     assert sum(got.values()) == pytest.approx(n, rel=1e-6)
+
+
+def test_rank_steps_keep_the_given_partitions(spark, scratch):
+    links = spark.range(3000).selectExpr("id AS src", "(id * 7 + 1) % 3000 AS dst").where("src <> dst")
+    G.pagerank(links.selectExpr("src AS account_id"), links, scratch + "/pr", partitions=3)
+    step = spark.read.parquet(scratch + "/pr/round=00002")
+    assert step.select(F.input_file_name()).distinct().count() == 3
