@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.bytewords import text_blocks
+from kestrel.llm.bytewords import BLOCK_BYTES, text_blocks
 from kestrel.llm.labels import labelled_sample
 from kestrel.sources.tables import read_table
 from kestrel.workers import ship_package
@@ -54,7 +54,8 @@ _CLASS[0x80:0xC0] = 29 + np.arange(64) % 32 % 3
 _IS_LETTER = _CLASS < 26
 _IS_LETTER[0xC3:0xF0] = True
 _IS_LETTER[0xE2] = False
-ENTRIES_AT_ONCE = 1 << 16
+ENTRIES_AT_ONCE = 1 << 13
+SCORED_BYTES = 1 << 18  # a block takes some 50 times its size while it is scored
 N_SEQUENCES = 32**LENGTH
 _STEPS = [(a, b, c) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
 
@@ -75,8 +76,8 @@ def _close_up(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return data[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
 
 
-def _text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for _, _, data, offsets in text_blocks(texts):
+def _text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for _, _, data, offsets in text_blocks(texts, max_bytes):
         yield _close_up(data, offsets)
 
 
@@ -142,7 +143,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text is toxic; an empty text scores as harmless as any passage can."""
-        best = [_best_scores(data, offsets, self.weights) for data, offsets in _text_blocks(texts)]
+        best = [_best_scores(data, offsets, self.weights) for data, offsets in _text_blocks(texts, SCORED_BYTES)]
         return _sigmoid(self.slope * np.concatenate([np.zeros(0), *best]) + self.offset)
 
 
@@ -236,6 +237,7 @@ def train(texts: pa.Array, toxic: np.ndarray, landmarks: int = LANDMARKS, rounds
             if text < len(offsets) - 1 and not toxic[first + text]:
                 clean_passages.append(data[start : min(start + PASSAGE, offsets[text + 1])].tobytes())
         first += len(offsets) - 1
+    blocks = list(_text_blocks(texts, SCORED_BYTES))
     for _ in range(rounds):
         best = [passage for block in blocks for passage in _best_passages(*block, weights)]
         positive = sorted({p for p, t in zip(best, toxic) if t and p})
