@@ -155,7 +155,7 @@ class RoundStore:
             df = df.observe(obs, *observed)
         df.write.mode("overwrite").parquet(self.path(i))
         metrics = obs.get if observed else {}
-        return self.spark.read.parquet(self.path(i)), metrics
+        return self.spark.read.schema(df.schema).parquet(self.path(i)), metrics
 
 
 # -------------------------------------------------- connected components ----
@@ -311,14 +311,14 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 LINKS_PER_PART = 2_000_000
 
 
-def _rank_step(ys: DataFrame, links: DataFrame, parts: int, damp: float) -> DataFrame:
-    """One power-iteration step on ``account_id, out_deg, base, y, delta``.
+def _rank_step(ranks: DataFrame, links: DataFrame, parts: int, restart: float, damp: float) -> DataFrame:
+    """One power-iteration step on ``account_id, out_deg, base, y, delta``; ``restart`` times ``base`` goes to every vertex.
 
     One partitioning of the current table serves both the outgoing shares
     (joined to the edges on src) and the update (joined to the incoming sums
     on account_id).
     """
-    cur = ys.repartition(parts, "account_id")
+    cur = ranks.repartition(parts, "account_id")
     share = cur.where(F.col("out_deg") > 0).select(
         F.col("account_id").alias("src"), (F.col("y") / F.col("out_deg")).alias("share")
     )
@@ -327,22 +327,12 @@ def _rank_step(ys: DataFrame, links: DataFrame, parts: int, damp: float) -> Data
         .groupBy(F.col("dst").alias("account_id"))
         .agg(F.sum("share").alias("inflow"))
     )
-    new_y = F.col("base") + F.lit(damp) * F.coalesce(F.col("inflow"), F.lit(0.0))
+    new_y = F.lit(restart) * F.col("base") + F.lit(damp) * F.coalesce(F.col("inflow"), F.lit(0.0))
     return cur.join(inflow, "account_id", "left").select(
         "account_id", "out_deg", "base", new_y.alias("y"), (new_y - F.col("y")).alias("delta")
     )
 
 
-def _extrapolate(ys: DataFrame, ratio: float) -> DataFrame:
-    """Jump ahead along the last step: ``y + delta * ratio / (1 - ratio)``.
-
-    When the error shrinks by ``ratio`` per step, the remaining steps add
-    ``delta * (ratio + ratio^2 + ...)``; the jump removes most of it at once.
-    """
-    jump = F.col("delta") * F.lit(ratio / (1.0 - ratio))
-    return ys.select("account_id", "out_deg", "base", (F.col("y") + jump).alias("y"), jump.alias("delta"))
-
-
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
@@ -351,26 +341,18 @@ def pagerank(
     tol: float = 1e-5,
     max_iter: int = 300,
     partitions: int | None = None,
-    checkpoint_every: int = 1,
-    extrapolate_every: int = 4,
     sources: DataFrame | None = None,
 ) -> DataFrame:
     """``account_id, rank`` solving ``rank(v) = reset + (1 - reset) * (in(v) + D / N)``.
 
     ``in(v)`` sums ``rank(u) / out(u)`` over edges ``u -> v``; ``D`` is the
-    rank held by vertices without out-edges, spread evenly, so ranks sum to
-    ``N``. Because the spread term is the same for every vertex, the ranks
-    are a multiple ``s * y`` of the solution of ``y = 1 + (1 - reset) * in_y``,
-    and ``s = N / sum(y)`` follows from ``y`` in one final aggregate.
-
-    Power iteration on ``y`` needs no global value per iteration: a job writes
-    ``y`` to ``state_dir`` and, through an observation of the same job,
-    reports the largest relative change and the sum of the changes. From
-    ``y = 1`` the iterates rise monotonically and their changes shrink by a
-    nearly constant ratio (at most ``1 - reset``); every ``extrapolate_every``
-    iterations the measured ratio is used to jump ahead (Aitken's method).
-    The iteration converges from any start, and it stops only when a plain
-    step changes no value by more than ``tol`` relative to itself.
+    rank held by vertices without out-edges, spread evenly, so ranks sum to ``N``.
+
+    Each step of the power iteration is a job that writes the ranks to ``state_dir``
+    and, through an observation of the same job, reports ``D`` for the next step and the
+    largest relative change. The total distance to the solution shrinks by ``1 - reset``
+    or more in every step, from any start and on any graph. The iteration stops when a
+    step changes no rank by more than ``tol`` relative to itself, after two steps at the earliest.
 
     The edge table is partitioned by source once and kept; an iteration
     shuffles only the per-vertex table and the partially aggregated
@@ -406,47 +388,26 @@ def pagerank(
         F.max(F.when(F.col("delta") == 0, 0.0).otherwise(
             F.coalesce(F.try_divide(F.abs("delta"), F.col("y") - F.col("delta")), F.lit(float("inf")))
         )).alias("change"),
-        F.sum("delta").alias("moved"),
+        F.sum(F.when(F.col("out_deg") == 0, F.col("y"))).alias("held"),
     )
     try:
         store.claim((nodes, ["account_id", "base"]), (links, ["src", "dst"]))
+        total = nodes.agg(F.sum("base")).first()[0] or 1.0
         resumed = store.resume()
         if resumed is None:
             it = 0
-            ys, _ = store.write(
-                0,
-                nodes.select(
-                    "account_id", "out_deg", "base", F.col("base").alias("y"), F.lit(None).cast("double").alias("delta")
-                ),
-            )
+            start = nodes.select("*", F.col("base").alias("y"), F.lit(None).cast("double").alias("delta"))
+            ys, seen = store.write(0, start, watch[1])
             last_change = None
         else:
             it, ys = resumed
-            last_change = ys.agg(watch[0]).first()["change"]
-        moved: list[float] = []
-        since_jump = 0
-        while it < max_iter and (last_change is None or last_change > tol):
-            steps = min(checkpoint_every, max_iter - it)
-            nxt = ys
-            for _ in range(steps):
-                nxt = _rank_step(nxt, links, parts, damp)
-            it += steps
-            since_jump += steps
-            ys, seen = store.write(it, nxt, *watch)
-            last_change = seen["change"]
-            moved.append(float(seen["moved"] or 0.0))
-            if (
-                last_change is not None
-                and last_change > tol
-                and since_jump >= extrapolate_every
-                and len(moved) >= 2
-                and moved[-2] > 0
-            ):
-                ratio = min(max(moved[-1] / moved[-2], 0.0), damp)
-                if ratio > 0.0:
-                    it += 1
-                    ys, _ = store.write(it, _extrapolate(ys, ratio))
-                    moved, since_jump = [], 0
+            seen = ys.agg(*watch).first().asDict()
+            last_change = seen["change"] if it else None
+        while it < max_iter and (it < 2 or last_change > tol):
+            it += 1
+            restart = reset + damp * (seen["held"] or 0.0) / total
+            ys, seen = store.write(it, _rank_step(ys, links, parts, restart, damp), *watch)
+            last_change = seen["change"] or 0.0  # there is none without vertices
     finally:
         links.unpersist()
     if last_change is not None and last_change > tol:

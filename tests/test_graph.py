@@ -112,6 +112,14 @@ def test_pagerank_solves_the_equations(spark, scratch):
     assert sum(got.values()) == pytest.approx(n, rel=1e-6)
 
 
+def test_pagerank_of_an_account_and_its_friends(spark, scratch):
+    """Rank swings between the centre and its three friends before it settles."""
+    links = spark.createDataFrame([p for v in (1, 2, 3) for p in ((0, v), (v, 0))], "src long, dst long")
+    got = {r[0]: r[1] for r in G.pagerank(links.selectExpr("src AS account_id").distinct(), links, scratch + "/pr", max_iter=100).collect()}
+    centre = (0.15 + 0.85 * 3 * 0.15) / (1 - 0.85**2)
+    assert got == pytest.approx({0: centre, **{v: 0.15 + 0.85 * centre / 3 for v in (1, 2, 3)}}, rel=1e-3)
+
+
 def test_rank_steps_keep_the_given_partitions(spark, scratch):
     links = spark.range(3000).selectExpr("id AS src", "(id * 7 + 1) % 3000 AS dst").where("src <> dst")
     G.pagerank(links.selectExpr("src AS account_id"), links, scratch + "/pr", partitions=3)
