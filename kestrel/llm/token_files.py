@@ -42,7 +42,7 @@ SKIPPABLE = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 TEXTS_AT_ONCE = 1024
-WORDS_AT_ONCE = 4096
+WORDS_AT_ONCE = 256
 WORDS_KEPT = 600_000
 
 _FOOTER = struct.Struct("<IBI")  # frames, descriptor, magic number
