@@ -18,10 +18,12 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import list_dir, materialize, path_exists
+from kestrel.session import list_dir, materialize, new_run_dir, path_exists
 
 # ------------------------------------------------------------ the graph ----
 
@@ -311,6 +313,18 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 LINKS_PER_PART = 2_000_000
 
 
+def _session_of_parts(spark: SparkSession, parts: int) -> SparkSession:
+    """A session for steps over kept links in ``parts`` partitions.
+
+    All its joins and sums use these partitions, so the links never move again, and no
+    table of vertices is gathered on the driver.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(parts))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def _rank_step(ranks: DataFrame, links: DataFrame, parts: int, restart: float, damp: float) -> DataFrame:
     """One power-iteration step on ``account_id, out_deg, base, y, delta``; ``restart`` times ``base`` goes to every vertex.
 
@@ -374,11 +388,7 @@ def pagerank(
     nodes = materialize(nodes, graph_dir + "/nodes")
     links = materialize(edges.select("src", "dst"), graph_dir + "/links")
     parts = partitions or max(vertices.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_PER_PART, 1)
-    # All joins and sums of a step use the partitions of the kept links, which so never
-    # move again, and no table of vertices is gathered on the driver.
-    spark = vertices.sparkSession.newSession()
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark = _session_of_parts(vertices.sparkSession, parts)
     nodes = spark.read.schema(nodes.schema).parquet(graph_dir + "/nodes")
     links = spark.read.schema(links.schema).parquet(graph_dir + "/links").repartition(parts, "src").persist()
     store = RoundStore(spark, state_dir)
@@ -425,28 +435,54 @@ def pagerank(
 def power_iteration_clusters(
     vertices: DataFrame, weighted_edges: DataFrame, k: int = 2, max_iter: int = 20
 ) -> DataFrame:
-    """``account_id, cluster``: Spark ML power iteration clustering of an affinity graph.
+    """``account_id, cluster``: power iteration clustering of an affinity graph (Lin and Cohen, 2010).
 
     ``weighted_edges`` holds ``src, dst, weight`` in either direction; the
     affinity of an unordered pair is the sum of its weights. Vertices without
-    any positive affinity get a NULL cluster.
-    """
-    from pyspark.ml.clustering import PowerIterationClustering
+    any positive affinity to another get a NULL cluster.
 
+    Every vertex starts from its share of all affinities. A step gives it the mean of its
+    neighbours' values, weighted by affinity; steps end when the values change as much as in
+    the step before, or after ``max_iter``. Then k-means groups the values. Each step
+    is a job that writes one row per vertex; the links stay where they are.
+    """
+    spark = vertices.sparkSession
+    folder = new_run_dir(spark, "power_iteration")
     pairs = (
-        weighted_edges.where(F.col("weight") > 0)
-        .select(
-            F.least("src", "dst").alias("src"),
-            F.greatest("src", "dst").alias("dst"),
-            "weight",
-        )
-        .groupBy("src", "dst")
+        weighted_edges.where((F.col("weight") > 0) & (F.col("src") != F.col("dst")))
+        .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .agg(F.sum("weight").alias("weight"))
     )
-    pic = PowerIterationClustering(
-        k=k, maxIter=max_iter, initMode="degree", srcCol="src", dstCol="dst", weightCol="weight"
-    )
-    clusters = pic.assignClusters(pairs).select(
-        F.col("id").alias("account_id"), F.col("cluster").cast("int").alias("cluster")
-    )
-    return vertices.join(clusters, "account_id", "left")
+    ends = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
+    links = materialize(pairs.select(F.explode(ends).alias("end"), "weight").select("end.*", "weight"), folder + "/links")
+    parts = max(spark.sparkContext.defaultParallelism, links.count() // LINKS_PER_PART, 1)
+    session = _session_of_parts(spark, parts)
+    links = session.read.schema(links.schema).parquet(folder + "/links").repartition(parts, "src").persist()
+    store = RoundStore(session, folder + "/steps")
+    try:
+        affinities = links.groupBy(F.col("src").alias("account_id")).agg(F.sum("weight").alias("affinity"))
+        start = affinities.select("*", F.col("affinity").alias("y"), F.lit(None).cast("double").alias("before"))
+        ys, seen = store.write(0, start, F.sum("y").alias("total"), F.count("*").alias("n"))
+        n, last = seen["n"], float("inf")
+        if not n:
+            return vertices.select("*", F.lit(None).cast("int").alias("cluster"))
+        for i in range(1, max_iter + 1):
+            values = ys.select("account_id", "affinity", (F.col("y") / seen["total"]).alias("before")).repartition(parts, "account_id")
+            sums = (
+                links.join(values.select(F.col("account_id").alias("src"), "before"), "src")
+                .groupBy(F.col("dst").alias("account_id"))
+                .agg(F.sum(F.col("weight") * F.col("before")).alias("sum"))
+            )
+            step = values.join(sums, "account_id").select("account_id", "affinity", (F.col("sum") / F.col("affinity")).alias("y"), "before")
+            ys, seen = store.write(i, step, F.sum("y").alias("total"))
+            change = ys.agg(F.sum(F.abs(F.col("y") / seen["total"] - F.col("before")))).first()[0]
+            if abs(change - last) <= max(1e-5 / n, 1e-8):
+                break
+            last = change
+    finally:
+        links.unpersist()
+    # The values have a mean of 1, so that k-means can tell them apart in graphs of any size.
+    value = F.col("y") * (n / seen["total"])
+    points = spark.read.schema(ys.schema).parquet(store.path(i)).select("account_id", array_to_vector(F.array(value)).alias("value"))
+    clusters = KMeans(k=k, seed=0, featuresCol="value", predictionCol="cluster").fit(points).transform(points)
+    return vertices.join(clusters.select("account_id", "cluster"), "account_id", "left")
