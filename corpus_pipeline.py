@@ -36,10 +36,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, and a digest of what they decode to."""
+    """Token ids of every document, and a digest of what they decode to.
+
+    The ids are written before they are decoded. Otherwise every task would keep two Python
+    workers at once, each with tables of its own.
+    """
     rank_file = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "source", "text"), rank_file), rank_file)
-    return encoded.select(
+    encoded = byte_bpe.encode(docs.select("doc_id", "source", "text"), rank_file)
+    encoded = materialize(encoded, new_run_dir(spark, "token-ids") + "/encoded")
+    return byte_bpe.decode(encoded, rank_file).select(
         "doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
